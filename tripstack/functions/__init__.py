@@ -6,8 +6,10 @@ from tripstack.functions.columns import (
     dollars,
     duration_minutes,
     format_grouped,
+    instant_wall_clock,
     round_half_even_2,
     seconds_between,
+    wall_clock_instant,
 )
 
 __all__ = [
@@ -16,6 +18,8 @@ __all__ = [
     "dollars",
     "duration_minutes",
     "format_grouped",
+    "instant_wall_clock",
     "round_half_even_2",
     "seconds_between",
+    "wall_clock_instant",
 ]

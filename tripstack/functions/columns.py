@@ -69,3 +69,21 @@ def seconds_between(start, end) -> Column:
 def duration_minutes(start, end) -> Column:
     """``end - start`` in minutes as a double."""
     return seconds_between(start, end) / 60.0
+
+
+_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_instant(ntz) -> Column:
+    """A wall-clock (``timestamp_ntz``) time as the instant with the same UTC reading.
+
+    Event-time watermarks and windows need ``timestamp`` values; mapping the
+    wall-clock reading onto UTC keeps window boundaries on whole wall-clock
+    hours whatever the session time zone is.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ntz)))
+
+
+def instant_wall_clock(ts) -> Column:
+    """Inverse of :func:`wall_clock_instant`: the UTC reading as ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)

@@ -251,3 +251,121 @@ def validate_trip_schema(spark, data_dir):
     from tripstack.sources import validate_trip_schema as validate
 
     return validate(spark, spark.read.parquet(table_path(data_dir, "trips")).schema)
+
+
+# Layer jobs and stores ---------------------------------------------------------------------
+
+def _layer_config(spark: SparkSession, name: str):
+    from tripstack.plans.layers import LayerConfig
+    from tripstack.session import new_run_dir
+
+    run = new_run_dir(spark, name)
+    tag = run.rstrip("/").rsplit("/", 1)[-1][:12]
+    return LayerConfig(
+        bronze_root=f"{run}/bronze",
+        silver_database=f"silver_{tag}",
+        gold_database=f"gold_{tag}",
+        silver_location=f"{run}/silver.db",
+        gold_location=f"{run}/gold.db",
+    )
+
+
+def _bronze(spark, data_dir, cfg):
+    from tripstack.plans.layers import build_bronze as run_bronze
+
+    return run_bronze(spark, table_path(data_dir, "trips"), table_path(data_dir, "taxi_zones"), cfg.bronze_root)
+
+
+def build_bronze(spark, data_dir):
+    """Land trips and zones; return the bronze trip store read back."""
+    from tripstack.sources import read_bronze
+
+    cfg = _layer_config(spark, "build_bronze")
+    result = _bronze(spark, data_dir, cfg)
+    return read_bronze(spark, result.trips_path)
+
+
+def build_silver(spark, data_dir):
+    """Land bronze, clean it into the silver database; return the cleaned trips table."""
+    from tripstack.plans.layers import build_silver as run_silver
+    from tripstack.plans.layers import read_silver
+
+    cfg = _layer_config(spark, "build_silver")
+    b = _bronze(spark, data_dir, cfg)
+    table = run_silver(spark, b.trips_path, b.zones_path, cfg.silver_database, cfg.silver_location)
+    return read_silver(spark, table)
+
+
+def _through_silver(spark, data_dir, name):
+    from tripstack.plans.layers import build_silver as run_silver
+
+    cfg = _layer_config(spark, name)
+    b = _bronze(spark, data_dir, cfg)
+    table = run_silver(spark, b.trips_path, b.zones_path, cfg.silver_database, cfg.silver_location)
+    return cfg, table
+
+
+def build_gold(spark, data_dir):
+    """Run bronze and silver, publish the marts; return the zone performance mart."""
+    from tripstack.plans.layers import build_gold as run_gold
+
+    cfg, table = _through_silver(spark, data_dir, "build_gold")
+    return run_gold(spark, table, cfg.gold_database, cfg.gold_location)
+
+
+def layer_refresh(spark, data_dir):
+    """Run the three layers in order; return one row count per written table."""
+    from tripstack.plans.layers import layer_refresh as refresh
+
+    cfg = _layer_config(spark, "layer_refresh")
+    return refresh(spark, table_path(data_dir, "trips"), table_path(data_dir, "taxi_zones"), cfg)
+
+
+def bronze_day_slice(spark, data_dir):
+    """Land bronze, then read March 2024 from it by partition."""
+    from tripstack.plans.layers import bronze_day_slice as day_slice
+
+    cfg = _layer_config(spark, "bronze_day_slice")
+    b = _bronze(spark, data_dir, cfg)
+    return day_slice(spark, b.trips_path)
+
+
+def silver_date_slice(spark, data_dir):
+    """Build silver, then read the first week of July 2024 from it by partition."""
+    from tripstack.plans.layers import silver_date_slice as date_slice
+
+    cfg, table = _through_silver(spark, data_dir, "silver_date_slice")
+    return date_slice(spark, table)
+
+
+def mart_reconciliation(spark, data_dir):
+    """Build all layers, then check that silver and the marts agree."""
+    from tripstack.plans.layers import build_gold as run_gold
+    from tripstack.plans.layers import mart_reconciliation as reconcile
+
+    cfg, table = _through_silver(spark, data_dir, "mart_reconciliation")
+    run_gold(spark, table, cfg.gold_database, cfg.gold_location)
+    return reconcile(spark, table, cfg.silver_database, cfg.gold_database)
+
+
+def ingest_preview(spark, data_dir, n: int = 10):
+    """A handful of raw trip rows with their date parts."""
+    return C.with_date_parts(trips_of(spark, data_dir)).limit(n)
+
+
+def quarantine_rejected_trips(spark, data_dir):
+    """Write every rejected raw trip with its first failed rule; return the quarantine table."""
+    from tripstack.session import new_run_dir
+
+    out = f"{new_run_dir(spark, 'quarantine')}/rejected_trips"
+    C.quarantine_trips(trips_of(spark, data_dir), zones_of(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def dedup_trips_store(spark, data_dir):
+    """Write the deduplicated trip store and return it read back."""
+    from tripstack.session import new_run_dir
+
+    out = f"{new_run_dir(spark, 'dedup')}/trips"
+    Q.dedup_trips(trips_of(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return read_trips(spark, out)

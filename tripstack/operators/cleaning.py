@@ -90,11 +90,20 @@ def clean_trips(trips: DataFrame, zones: DataFrame, spark: SparkSession | None =
     ``trips`` may be raw records or bronze rows (date parts are added when
     missing).  Output columns follow the silver layout.
     """
-    spark = spark or trips.sparkSession
     if "year" not in trips.columns:
         trips = with_date_parts(trips)
+    return clean_and_enrich(trips, zones, spark).select(SILVER_COLUMNS)
+
+
+def clean_and_enrich(records: DataFrame, zones: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Apply the six rules and add zone, payment and time columns, keeping all columns.
+
+    Works on batch and streaming frames alike: the zone lookup and the code
+    list are static, bounded sides of broadcast inner joins.
+    """
+    spark = spark or records.sparkSession
     rules = row_rules()
-    kept = trips.where(
+    kept = records.where(
         rules["positive_fare"]
         & rules["positive_distance"]
         & rules["chronological"]
@@ -114,7 +123,7 @@ def clean_trips(trips: DataFrame, zones: DataFrame, spark: SparkSession | None =
             "pickup_hour": F.hour("tpep_pickup_datetime"),
             "pickup_date": F.to_date("tpep_pickup_datetime"),
         }
-    ).select(SILVER_COLUMNS)
+    )
 
 
 def rule_flags(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -272,6 +281,7 @@ __all__ = [
     "BRONZE_COLUMNS",
     "RULE_NAMES",
     "bounded_broadcast",
+    "clean_and_enrich",
     "clean_trips",
     "payment_lookup",
     "quality_rule_funnel",
