@@ -71,7 +71,8 @@ def duration_minutes(start, end) -> Column:
     return seconds_between(start, end) / 60.0
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_instant(ntz) -> Column:
@@ -81,9 +82,9 @@ def wall_clock_instant(ntz) -> Column:
     wall-clock reading onto UTC keeps window boundaries on whole wall-clock
     hours whatever the session time zone is.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ntz)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ntz)))
 
 
 def instant_wall_clock(ts) -> Column:
     """Inverse of :func:`wall_clock_instant`: the UTC reading as ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())

@@ -369,3 +369,78 @@ def dedup_trips_store(spark, data_dir):
     out = f"{new_run_dir(spark, 'dedup')}/trips"
     Q.dedup_trips(trips_of(spark, data_dir)).write.mode("overwrite").parquet(out)
     return read_trips(spark, out)
+
+
+# Approximate answers, models, graph and text -----------------------------------------------
+
+def approx_fare_quantiles(spark, data_dir):
+    from tripstack.operators.sketches import approx_fare_quantiles as run
+
+    return run(silver_of(spark, data_dir))
+
+
+def approx_distinct_destinations(spark, data_dir):
+    from tripstack.operators.sketches import approx_distinct_destinations as run
+
+    return run(silver_of(spark, data_dir))
+
+
+def approx_top_od_pairs(spark, data_dir):
+    from tripstack.operators.sketches import heavy_od_pairs
+
+    return heavy_od_pairs(silver_of(spark, data_dir))
+
+
+def sampled_revenue_estimate(spark, data_dir, fraction: float = 0.1):
+    from tripstack.operators.sketches import sampled_revenue_estimate as run
+
+    return run(silver_of(spark, data_dir), fraction)
+
+
+def approx_feed_latency(spark, data_dir):
+    from tripstack.operators.sketches import approx_feed_latency as run
+    from tripstack.sources import read_feed
+
+    return run(read_feed(spark, table_path(data_dir, "trip_feed")))
+
+
+def word_count(spark, data_dir):
+    from tripstack.operators.text import word_count as run
+
+    return run(spark.read.parquet(table_path(data_dir, "documents")).select("text"))
+
+
+def fare_anomalies(spark, data_dir):
+    from tripstack.operators.models import fare_anomalies as run
+
+    return run(silver_of(spark, data_dir))
+
+
+def fare_model(spark, data_dir):
+    from tripstack.operators.models import fare_model as run
+
+    return run(silver_of(spark, data_dir))
+
+
+def tip_model(spark, data_dir):
+    from tripstack.operators.models import tip_model as run
+
+    return run(silver_of(spark, data_dir))
+
+
+def demand_forecast(spark, data_dir):
+    from tripstack.operators.models import demand_forecast as run
+
+    return run(silver_of(spark, data_dir))
+
+
+def zone_demand_clusters(spark, data_dir):
+    from tripstack.operators.models import zone_demand_clusters as run
+
+    return run(silver_of(spark, data_dir))
+
+
+def zone_flow_rank(spark, data_dir):
+    from tripstack.operators.graph import zone_flow_rank as run
+
+    return run(silver_of(spark, data_dir), zones_of(spark, data_dir))

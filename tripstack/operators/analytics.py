@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tripstack.functions import cents, dollars, duration_minutes
 
-TRIPS = F.count(F.lit(1))
+def _trips():
+    return F.count(F.lit(1))
 
 
 def _fare_cents():
@@ -24,7 +25,7 @@ def od_counts(silver: DataFrame) -> DataFrame:
     return silver.groupBy("PU_LocID", "DO_LocID").agg(
         F.any_value("pickup_zone").alias("pickup_zone"),
         F.any_value("dropoff_zone").alias("dropoff_zone"),
-        TRIPS.alias("trips"),
+        _trips().alias("trips"),
         _fare_cents().alias("fare_cents"),
         F.avg("trip_distance").alias("avg_distance"),
     )
@@ -51,19 +52,19 @@ def top_od_pairs(silver: DataFrame, k: int = 20) -> DataFrame:
 def borough_flow(silver: DataFrame) -> DataFrame:
     """Trips and fare revenue between each pickup and dropoff borough."""
     return silver.groupBy("pickup_borough", "dropoff_borough").agg(
-        TRIPS.alias("trips"), dollars(_fare_cents()).alias("total_fare")
+        _trips().alias("trips"), dollars(_fare_cents()).alias("total_fare")
     )
 
 
 def zone_hour_heatmap(silver: DataFrame) -> DataFrame:
     """Trips per pickup zone name and hour; absent combinations have no row."""
-    return silver.groupBy("pickup_zone", "pickup_hour").agg(TRIPS.alias("trips"))
+    return silver.groupBy("pickup_zone", "pickup_hour").agg(_trips().alias("trips"))
 
 
 def daily_revenue(silver: DataFrame) -> DataFrame:
     """Trips, fare revenue and mean fare per pickup date."""
     return silver.groupBy("pickup_date").agg(
-        TRIPS.alias("trips"), _fare_cents().alias("c")
+        _trips().alias("trips"), _fare_cents().alias("c")
     ).select("pickup_date", "trips", dollars("c").alias("total_fare"),
              (F.col("c") / F.col("trips") / 100.0).alias("avg_fare"))
 
@@ -73,7 +74,7 @@ def weekday_hour_demand(silver: DataFrame) -> DataFrame:
     return (
         silver.withColumn("weekday", (F.weekday("pickup_date") + 1).cast("int"))
         .groupBy("weekday", "pickup_hour")
-        .agg(TRIPS.alias("trips"), _fare_cents().alias("c"))
+        .agg(_trips().alias("trips"), _fare_cents().alias("c"))
         .select("weekday", "pickup_hour", "trips", (F.col("c") / F.col("trips") / 100.0).alias("avg_fare"))
     )
 
@@ -82,7 +83,7 @@ def monthly_summary(silver: DataFrame) -> DataFrame:
     """Trips, revenue, mean fare and mean distance per calendar month of pickup."""
     return (
         silver.groupBy("year", "month")
-        .agg(TRIPS.alias("trips"), _fare_cents().alias("c"), F.avg("trip_distance").alias("avg_distance"))
+        .agg(_trips().alias("trips"), _fare_cents().alias("c"), F.avg("trip_distance").alias("avg_distance"))
         .select("year", "month", "trips", dollars("c").alias("total_fare"),
                 (F.col("c") / F.col("trips") / 100.0).alias("avg_fare"), "avg_distance")
     )
@@ -112,7 +113,7 @@ def airport_trip_summary(silver: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         roles.join(airports, "location_id")
         .groupBy("location_id", "direction")
-        .agg(F.any_value("zone").alias("zone"), TRIPS.alias("trips"), _fare_cents().alias("c"),
+        .agg(F.any_value("zone").alias("zone"), _trips().alias("trips"), _fare_cents().alias("c"),
              F.avg("trip_distance").alias("avg_distance"))
         .select("location_id", "zone", "direction", "trips",
                 (F.col("c") / F.col("trips") / 100.0).alias("avg_fare"), "avg_distance")
@@ -123,7 +124,7 @@ def fare_per_mile_by_zone(silver: DataFrame) -> DataFrame:
     """Fare revenue per mile driven per pickup zone name (a ratio of sums)."""
     return (
         silver.groupBy("pickup_zone")
-        .agg(TRIPS.alias("trips"), _fare_cents().alias("c"), F.sum("trip_distance").alias("total_miles"))
+        .agg(_trips().alias("trips"), _fare_cents().alias("c"), F.sum("trip_distance").alias("total_miles"))
         .select("pickup_zone", "trips", dollars("c").alias("total_fare"), "total_miles",
                 (dollars("c") / F.col("total_miles")).alias("fare_per_mile"))
     )
@@ -133,7 +134,7 @@ def duration_by_hour(silver: DataFrame) -> DataFrame:
     """Mean and longest trip duration in minutes per pickup hour."""
     minutes = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return silver.groupBy("pickup_hour").agg(
-        TRIPS.alias("trips"), F.avg(minutes).alias("avg_minutes"), F.max(minutes).alias("max_minutes")
+        _trips().alias("trips"), F.avg(minutes).alias("avg_minutes"), F.max(minutes).alias("max_minutes")
     )
 
 
@@ -141,7 +142,7 @@ def hourly_demand_by_borough(silver: DataFrame) -> DataFrame:
     """Trips and mean fare per pickup borough and hour."""
     return (
         silver.groupBy("pickup_borough", "pickup_hour")
-        .agg(TRIPS.alias("total_trips"), _fare_cents().alias("c"))
+        .agg(_trips().alias("total_trips"), _fare_cents().alias("c"))
         .select("pickup_borough", "pickup_hour", "total_trips",
                 (F.col("c") / F.col("total_trips") / 100.0).alias("avg_fare"))
     )
@@ -154,7 +155,7 @@ def distance_histogram(silver: DataFrame, top_band: int = 50) -> DataFrame:
     ).cast("int")
     return (
         silver.groupBy(band.alias("band"))
-        .agg(TRIPS.alias("trips"), _fare_cents().alias("c"))
+        .agg(_trips().alias("trips"), _fare_cents().alias("c"))
         .select("band", "trips", dollars("c").alias("total_fare"),
                 (F.col("c") / F.col("trips") / 100.0).alias("avg_fare"))
     )
@@ -164,7 +165,7 @@ def passenger_mix(silver: DataFrame) -> DataFrame:
     """Trips, mean fare and share of all trips per passenger count."""
     per = (
         silver.groupBy(F.col("passenger_count").cast("int").alias("passengers"))
-        .agg(TRIPS.alias("trips"), _fare_cents().alias("c"))
+        .agg(_trips().alias("trips"), _fare_cents().alias("c"))
     )
     # The window spans the aggregated rows only (at most six passenger counts).
     total = F.sum("trips").over(Window.partitionBy())
@@ -176,14 +177,14 @@ def rate_code_summary(silver: DataFrame) -> DataFrame:
     """Trips, mean fare and mean distance per rate code; null is its own row."""
     return (
         silver.groupBy(F.col("RatecodeID").cast("int").alias("rate_code"))
-        .agg(TRIPS.alias("trips"), _fare_cents().alias("c"), F.avg("trip_distance").alias("avg_distance"))
+        .agg(_trips().alias("trips"), _fare_cents().alias("c"), F.avg("trip_distance").alias("avg_distance"))
         .select("rate_code", "trips", (F.col("c") / F.col("trips") / 100.0).alias("avg_fare"), "avg_distance")
     )
 
 
 def payment_share_by_borough(silver: DataFrame) -> DataFrame:
     """Share of each payment label among the trips of each pickup borough."""
-    per = silver.groupBy("pickup_borough", "payment_method").agg(TRIPS.alias("trips"))
+    per = silver.groupBy("pickup_borough", "payment_method").agg(_trips().alias("trips"))
     borough_total = F.sum("trips").over(Window.partitionBy("pickup_borough"))
     return per.select("pickup_borough", "payment_method", "trips", (F.col("trips") / borough_total).alias("share"))
 
@@ -191,7 +192,7 @@ def payment_share_by_borough(silver: DataFrame) -> DataFrame:
 def vendor_monthly(silver: DataFrame) -> DataFrame:
     """Cleaned trips and fare revenue per meter vendor and pickup month."""
     return silver.groupBy("VendorID", "year", "month").agg(
-        TRIPS.alias("trips"), dollars(_fare_cents()).alias("total_fare")
+        _trips().alias("trips"), dollars(_fare_cents()).alias("total_fare")
     )
 
 
@@ -200,7 +201,7 @@ def tip_share_by_hour(silver: DataFrame) -> DataFrame:
     card = silver.where(F.col("payment_method") == "Credit card")
     return (
         card.groupBy("pickup_hour")
-        .agg(TRIPS.alias("trips"), F.count_if(F.col("tip_amount") > 0).alias("tipped"),
+        .agg(_trips().alias("trips"), F.count_if(F.col("tip_amount") > 0).alias("tipped"),
              F.sum(cents("tip_amount")).alias("tip_c"), _fare_cents().alias("fare_c"))
         .select("pickup_hour", "trips", "tipped", (F.col("tip_c") / F.col("fare_c")).alias("tip_rate"))
     )
@@ -210,7 +211,7 @@ def congestion_fees_by_borough(silver: DataFrame) -> DataFrame:
     """Congestion surcharge collected per pickup borough and month."""
     return (
         silver.groupBy("pickup_borough", "year", "month")
-        .agg(TRIPS.alias("trips"), F.count_if(F.col("congestion_surcharge") > 0).alias("charged"),
+        .agg(_trips().alias("trips"), F.count_if(F.col("congestion_surcharge") > 0).alias("charged"),
              F.sum(cents("congestion_surcharge")).alias("s"))
         .select("pickup_borough", "year", "month", "trips", "charged",
                 dollars(F.coalesce(F.col("s"), F.lit(0))).alias("surcharge_total"))
@@ -224,7 +225,7 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
     grouping-set expansion runs on zone rows rather than trip rows.
     """
     zones = silver.groupBy("pickup_borough", "pickup_zone").agg(
-        TRIPS.alias("n"), _fare_cents().alias("c")
+        _trips().alias("n"), _fare_cents().alias("c")
     )
     rolled = zones.rollup("pickup_borough", "pickup_zone").agg(
         F.sum("n").alias("trips"), F.sum("c").alias("c"), F.grouping_id().alias("g")
@@ -290,7 +291,7 @@ def fare_median_by_hour(silver: DataFrame) -> DataFrame:
     so their buffers grow with distinct fares, not with trips.
     """
     return silver.groupBy("pickup_hour").agg(
-        TRIPS.alias("trips"),
+        _trips().alias("trips"),
         F.percentile("fare_amount", F.lit(0.5)).alias("median_fare"),
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY fare_amount)").alias("p90_fare"),
     )

@@ -281,3 +281,46 @@ __all__ = [
     "table_counts",
     "write_bronze_trips",
 ]
+
+
+# Reference SQL (DuckDB over the table views; silver queries take the silver CTE).
+BUILD_BRONZE_SQL = """
+SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+       CAST(day(tpep_pickup_datetime) AS INTEGER) AS day
+FROM trips
+"""
+
+BRONZE_DAY_SLICE_SQL = """
+SELECT * FROM (""" + BUILD_BRONZE_SQL + """)
+WHERE CAST(tpep_pickup_datetime AS DATE) >= DATE '2024-03-01'
+  AND CAST(tpep_pickup_datetime AS DATE) < DATE '2024-04-01'
+"""
+
+SILVER_DATE_SLICE_SQL = """
+SELECT * FROM silver WHERE pickup_date >= DATE '2024-07-01' AND pickup_date < DATE '2024-07-08'
+"""
+
+LAYER_REFRESH_SQL = """
+SELECT 'bronze_trips' AS table_name, count(*) AS row_count FROM trips
+UNION ALL SELECT 'bronze_zones', count(*) FROM taxi_zones
+UNION ALL SELECT 'silver_trips', count(*) FROM silver
+UNION ALL SELECT 'zone_hour_fare_rank', count(*) FROM (SELECT DISTINCT pickup_zone, pickup_hour FROM silver)
+UNION ALL SELECT 'daily_borough_trips', count(*) FROM (SELECT DISTINCT pickup_date, pickup_borough FROM silver)
+UNION ALL SELECT 'zone_performance', count(*) FROM (SELECT DISTINCT pickup_borough, pickup_zone FROM silver)
+UNION ALL SELECT 'hourly_demand', count(*) FROM (SELECT DISTINCT pickup_hour FROM silver)
+UNION ALL SELECT 'payment_analysis', count(*) FROM (SELECT DISTINCT payment_method FROM silver)
+"""
+
+MART_RECONCILIATION_SQL = """
+SELECT check_name, CAST(left_value AS DOUBLE) AS left_value, CAST(right_value AS DOUBLE) AS right_value,
+       true AS passed
+FROM (
+    SELECT 'zone_trips' AS check_name, count(*) AS left_value, count(*) AS right_value FROM silver
+    UNION ALL SELECT 'hour_trips', count(*), count(*) FROM silver
+    UNION ALL SELECT 'payment_trips', count(*), count(*) FROM silver
+    UNION ALL SELECT 'daily_trips', count(*), count(*) FROM silver
+    UNION ALL SELECT 'zone_revenue', sum(fare_amount), sum(fare_amount) FROM silver
+    UNION ALL SELECT 'payment_revenue', sum(fare_amount), sum(fare_amount) FROM silver
+)
+"""

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.schemas import DATE_PART_COLUMNS, ZONES_SCHEMA
+from tripstack.schemas import BRONZE_SCHEMA, DATE_PART_COLUMNS, ZONES_SCHEMA
 from tripstack.sources import read_bronze, read_trip_files, read_zone_csv
 
 # Marker in a file name that says the file was already rewritten.
@@ -49,29 +48,29 @@ def compact_bronze_days(spark: SparkSession, bronze_trips: str, target_dir: str,
                         target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite the day partitions of a bronze store into fewer, larger files.
 
-    The source store's bytes per row estimate each day's size; a day gets
+    Each day's size comes from its files' sizes; a day gets
     ``ceil(size / target_file_bytes)`` output buckets (one for a day under the
     target, never more than the files it had).  Rows are hashed into their
     day's buckets and shuffled on (day, bucket), so a hot day is spread over
-    several tasks while every quiet day ends as a single file.  The compacted copy is written to
-    ``target_dir``; readers keep reading the old copy until they are pointed
+    several tasks while every quiet day ends as a single file.  The compacted
+    copy is written to ``target_dir``; readers keep reading the old copy until they are pointed
     at the new one (see :func:`swap_table_location`), so no reader sees a row
     twice or misses one.  Rows and partition values are unchanged.
     """
     store = read_bronze(spark, bronze_trips)
-    files = store.inputFiles()
-    total_bytes = (
-        spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] if files else 0
-    ) or 0
-    # One row per stored day (bounded by the calendar), reused three times.
-    per_day = store.groupBy(*DATE_PART_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(F.input_file_name()).alias("files")
+    # Per stored day: its bytes and files, from Parquet file metadata (one row
+    # per day, bounded by the calendar), reused for sizing and the join.
+    files = (
+        spark.read.schema(BRONZE_SCHEMA).parquet(bronze_trips)
+        .select(*DATE_PART_COLUMNS, F.col("_metadata.file_path").alias("f"),
+                F.col("_metadata.file_size").alias("size"))
+        .groupBy(*DATE_PART_COLUMNS, "f").agg(F.max("size").alias("size"))
+    )
+    per_day = files.groupBy(*DATE_PART_COLUMNS).agg(
+        F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files")
     ).cache()
-    total_rows = per_day.agg(F.sum("n")).first()[0] or 0
-    bytes_per_row = total_bytes / total_rows if total_rows else 0.0
-    rows_per_file = max(1, math.floor(target_file_bytes / bytes_per_row)) if bytes_per_row else 1 << 62
     # A day never ends with more files than it had, and a small day gets one.
-    wanted = F.ceil(F.col("n") / F.lit(rows_per_file))
+    wanted = F.ceil(F.col("bytes") / F.lit(float(target_file_bytes)))
     buckets = per_day.select(
         *DATE_PART_COLUMNS,
         F.least(F.col("files"), F.greatest(F.lit(1), wanted)).cast("int").alias("_buckets"),
