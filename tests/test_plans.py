@@ -37,7 +37,7 @@ def test_payload_parsing_stays_in_the_jvm(spark, sf001):
     from tripstack.streaming.payload import ingest_rows
 
     plan = _plan(ingest_rows(spark.read.parquet(f"{sf001}/trip_feed.parquet")))
-    assert "EvalPython" not in plan and "WholeStageCodegen" in plan
+    assert "EvalPython" not in plan and "[codegen id : 1]" in plan
 
 
 def test_top_zones_is_one_take_ordered_step(spark, sf001):
