@@ -75,9 +75,20 @@ def build_bronze(spark: SparkSession, trips_path: str, zones_path: str, root: st
     return BronzeResult(trips_out, zones_out, count)
 
 
-def _save_table(df: DataFrame, name: str, partition_col: str | None) -> None:
-    """Replace a managed Parquet table, rebalancing rows on its partition column."""
-    if partition_col:
+def _save_table(df: DataFrame, name: str, partition_col: str | None, bounded: bool = False) -> None:
+    """Replace a managed Parquet table partitioned by ``partition_col``.
+
+    Trip-level tables are rebalanced on the partition column, so adaptive
+    execution splits a hot partition value over several tasks.  ``bounded``
+    summary tables (one row per key, at most zones x hours or dates x
+    boroughs) are hashed on the partition column into a fixed number of
+    tasks instead, so their many small partition folders are written in
+    parallel even though the data is tiny.
+    """
+    if partition_col and bounded:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(tasks, partition_col)
+    elif partition_col:
         df = df.hint("rebalance", partition_col)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_col:
@@ -99,8 +110,8 @@ def build_silver(spark: SparkSession, bronze_trips: str, bronze_zones: str, data
     trips_table = f"`{database}`.`{SILVER_TRIPS}`"
     _save_table(silver, trips_table, "pickup_date")
     stored = read_silver(spark, trips_table)
-    _save_table(M.zone_hour_fare_rank(stored), f"`{database}`.`{SILVER_ZONE_HOUR}`", "pickup_zone")
-    _save_table(M.daily_borough_trips(stored), f"`{database}`.`{SILVER_DAILY}`", "pickup_date")
+    _save_table(M.zone_hour_fare_rank(stored), f"`{database}`.`{SILVER_ZONE_HOUR}`", "pickup_zone", bounded=True)
+    _save_table(M.daily_borough_trips(stored), f"`{database}`.`{SILVER_DAILY}`", "pickup_date", bounded=True)
     return trips_table
 
 
