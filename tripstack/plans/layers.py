@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.functions import cents as cents_col
@@ -47,19 +47,19 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 
 def write_bronze_trips(trips: DataFrame, path: str, replace_days_only: bool = False) -> int:
-    """Write trips with date parts into the day-partitioned store; return the row count.
+    """Write trips with date parts into the day-partitioned store; return the stored row count.
 
-    The count is observed on the write itself, so the data is read once.  With
-    ``replace_days_only`` only the day partitions present in ``trips`` are
-    replaced (dynamic partition overwrite); otherwise the whole store is.
+    With ``replace_days_only`` only the day partitions present in ``trips``
+    are replaced (dynamic partition overwrite); otherwise the whole store is.
+    The count is read back from the written files, which Parquet answers from
+    its footers without reading the data.
     """
-    obs = Observation("bronze_rows")
-    rows = C.with_date_parts(trips.select(TRIP_COLUMNS)).observe(obs, F.count(F.lit(1)).alias("rows"))
+    rows = C.with_date_parts(trips.select(TRIP_COLUMNS))
     writer = rows.hint("rebalance", *DATE_PART_COLUMNS).write.mode("overwrite")
     if replace_days_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*DATE_PART_COLUMNS).parquet(path)
-    return int(obs.get["rows"])
+    return trips.sparkSession.read.parquet(path).count()
 
 
 def build_bronze(spark: SparkSession, trips_path: str, zones_path: str, root: str) -> BronzeResult:
