@@ -171,17 +171,20 @@ def fare_anomalies(silver: DataFrame, min_trips: int = 20, factor: float = 5.0)
     """Trips whose fare per mile is over ``factor`` times or under 1/``factor`` of their pair's median.
 
     The median is exact (middle value, or mean of the two middle values) and
-    only pairs with at least ``min_trips`` trips flag anything.  Pair medians
-    are one row per zone pair, bounded by the zone lookup squared, and are
-    joined back to the trips with a broadcast after a size check.
+    only pairs with at least ``min_trips`` trips flag anything.  It is
+    computed with bounded memory per pair (:func:`exact_median`), since fare
+    per mile is close to unique per trip and one pair may hold a large share
+    of all trips.  Pair medians are one row per zone pair, bounded by the
+    zone lookup squared, and are joined back to the trips with a broadcast
+    after a size check.
     """
     from tripstack.operators.cleaning import bounded_broadcast
+    from tripstack.operators.quantiles import exact_median
 
     fpm = silver.select("trip_id", "PU_LocID", "DO_LocID",
                         (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile"))
     medians = (
-        fpm.groupBy("PU_LocID", "DO_LocID")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile("fare_per_mile", F.lit(0.5)).alias("pair_median"))
+        exact_median(fpm, ["PU_LocID", "DO_LocID"], "fare_per_mile", "pair_median")
         .where(F.col("n") >= min_trips)
         .drop("n")
     )
