@@ -20,7 +20,6 @@ from tripstack.schemas import (
     BRONZE_COLUMNS,
     BRONZE_SCHEMA,
     FEED_COLUMNS,
-    TRIP_COLUMNS,
     TRIPS_SCHEMA,
     ZONES_SCHEMA,
 )
@@ -139,5 +138,4 @@ __all__ = [
     "read_zone_csv",
     "read_zones",
     "validate_trip_schema",
-    "TRIP_COLUMNS",
 ]
