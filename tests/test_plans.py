@@ -43,3 +43,25 @@ def test_payload_parsing_stays_in_the_jvm(spark, sf001):
 def test_top_zones_is_one_take_ordered_step(spark, sf001):
     plan = _plan(jobs.top_revenue_zones(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_payment_rule_reaches_the_scan(spark, sf001):
+    plan = _plan(jobs.silver_of(spark, sf001))
+    assert "In(payment_type, [1,2,3,4,5,6])" in plan
+
+
+def test_broadcast_only_below_the_bound(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tripstack.operators.cleaning import bounded_broadcast
+
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    zones = spark.read.parquet(f"{sf001}/taxi_zones.parquet")
+    with_bound = trips.join(bounded_broadcast(zones, max_rows=1000), F.col("PULocationID") == F.col("LocationID"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over_bound = trips.join(bounded_broadcast(zones, max_rows=10), F.col("PULocationID") == F.col("LocationID"))
+        assert "BroadcastHashJoin" in _plan(with_bound)
+        assert "BroadcastHashJoin" not in _plan(over_bound)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

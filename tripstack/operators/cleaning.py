@@ -103,11 +103,14 @@ def clean_and_enrich(records: DataFrame, zones: DataFrame, spark: SparkSession |
     """
     spark = spark or records.sparkSession
     rules = row_rules()
+    # Rule 6 is also enforced by the payment join; stating it here lets the
+    # scan skip row groups without a valid payment code.
     kept = records.where(
         rules["positive_fare"]
         & rules["positive_distance"]
         & rules["chronological"]
         & rules["passenger_range"]
+        & rules["known_payment"]
     )
     zones = bounded_broadcast(zones.select("LocationID", "Borough", "Zone"))
     pickup = zone_role(zones, "PU")
