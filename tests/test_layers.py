@@ -162,3 +162,14 @@ def test_zone_csv_round_trip(spark, sf001):
 
 def test_silver_columns_layout():
     assert SILVER_COLUMNS[-1] == "pickup_date" and SILVER_COLUMNS[:20] == TRIP_COLUMNS
+
+
+def test_command_line_runs_the_layers(spark, sf001, capsys):
+    from tripstack.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="tripstack-cli-")
+    main(["layer-refresh", "--trips", f"{sf001}/trips.parquet", "--zones", f"{sf001}/taxi_zones.parquet",
+          "--bronze-root", f"{root}/bronze", "--silver-db", "cli_silver", "--gold-db", "cli_gold",
+          "--silver-location", f"{root}/silver.db", "--gold-location", f"{root}/gold.db"])
+    out = capsys.readouterr().out
+    assert "bronze_trips" in out and "payment_analysis" in out
