@@ -173,3 +173,14 @@ def test_command_line_runs_the_layers(spark, sf001, capsys):
           "--silver-location", f"{root}/silver.db", "--gold-location", f"{root}/gold.db"])
     out = capsys.readouterr().out
     assert "bronze_trips" in out and "payment_analysis" in out
+
+
+def test_bronze_stops_on_a_bad_schema(spark, sf001):
+    from tripstack.sources.tables import TripSchemaError
+
+    root = tempfile.mkdtemp(prefix="tripstack-badschema-")
+    bad = read_trips(spark, f"{sf001}/trips.parquet").drop("fare_amount")
+    bad.write.parquet(f"{root}/trips")
+    with pytest.raises(TripSchemaError):
+        L.build_bronze(spark, f"{root}/trips", f"{sf001}/taxi_zones.parquet", f"{root}/bronze")
+    assert not os.path.exists(f"{root}/bronze")

@@ -25,7 +25,7 @@ from tripstack.functions import cents as cents_col
 from tripstack.operators import cleaning as C
 from tripstack.operators import marts as M
 from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS, TRIP_COLUMNS
-from tripstack.sources import read_bronze, read_trips, read_zones
+from tripstack.sources import read_bronze, read_trips, read_zones, validate_trip_schema
 
 SILVER_TRIPS = "trips_cleaned"
 SILVER_ZONE_HOUR = "zone_hour_fare_rank"
@@ -67,8 +67,11 @@ def build_bronze(spark: SparkSession, trips_path: str, zones_path: str, root: st
 
     Trips go to ``root/trips`` partitioned by year, month and day of pickup
     (null date parts for a null pickup); the lookup goes to ``root/zones``.
-    Both replace earlier content.  Returns the paths and the ingested row count.
+    Both replace earlier content.  The trip files' schema is validated first
+    and the load stops if a column the cleaning job needs is missing or of an
+    unaccepted type.  Returns the paths and the ingested row count.
     """
+    validate_trip_schema(spark, spark.read.parquet(trips_path).schema, fail=True)
     trips_out, zones_out = f"{root}/trips", f"{root}/zones"
     count = write_bronze_trips(read_trips(spark, trips_path), trips_out)
     read_zones(spark, zones_path).write.mode("overwrite").parquet(zones_out)
