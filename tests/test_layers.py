@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -184,3 +185,12 @@ def test_bronze_stops_on_a_bad_schema(spark, sf001):
     with pytest.raises(TripSchemaError):
         L.build_bronze(spark, f"{root}/trips", f"{sf001}/taxi_zones.parquet", f"{root}/bronze")
     assert not os.path.exists(f"{root}/bronze")
+
+
+def test_silver_date_slice_prunes_partitions(spark, stores):
+    cfg, _, _ = stores
+    sliced = L.silver_date_slice(spark, f"`{cfg.silver_database}`.`trips_cleaned`")
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "pickup_date" in plan
+    dates = {r.pickup_date for r in sliced.select("pickup_date").distinct().collect()}
+    assert dates and all(dt.date(2024, 7, 1) <= d < dt.date(2024, 7, 8) for d in dates)
