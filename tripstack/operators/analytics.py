@@ -21,10 +21,12 @@ def _fare_cents():
 
 
 def od_counts(silver: DataFrame) -> DataFrame:
-    """Trips, fare cents and mean distance per (PU_LocID, DO_LocID) code pair."""
-    return silver.groupBy("PU_LocID", "DO_LocID").agg(
-        F.any_value("pickup_zone").alias("pickup_zone"),
-        F.any_value("dropoff_zone").alias("dropoff_zone"),
+    """Trips, fare cents and mean distance per (PU_LocID, DO_LocID) code pair.
+
+    A code has one name, so the names can be keys too; text among the aggregates
+    would make Spark sort all trips instead of hashing them.
+    """
+    return silver.groupBy("PU_LocID", "DO_LocID", "pickup_zone", "dropoff_zone").agg(
         _trips().alias("trips"),
         _fare_cents().alias("fare_cents"),
         F.avg("trip_distance").alias("avg_distance"),
@@ -112,8 +114,8 @@ def airport_trip_summary(silver: DataFrame, zones: DataFrame) -> DataFrame:
     ).select("r.location_id", "r.direction", "fare_amount", "trip_distance")
     return (
         roles.join(airports, "location_id")
-        .groupBy("location_id", "direction")
-        .agg(F.any_value("zone").alias("zone"), _trips().alias("trips"), _fare_cents().alias("c"),
+        .groupBy("location_id", "zone", "direction")
+        .agg(_trips().alias("trips"), _fare_cents().alias("c"),
              F.avg("trip_distance").alias("avg_distance"))
         .select("location_id", "zone", "direction", "trips",
                 (F.col("c") / F.col("trips") / 100.0).alias("avg_fare"), "avg_distance")

@@ -88,11 +88,13 @@ def clean_trips(trips: DataFrame, zones: DataFrame, spark: SparkSession | None =
     """Silver rows: trips that pass all six rules, enriched with zones and payment.
 
     ``trips`` may be raw records or bronze rows (date parts are added when
-    missing).  Output columns follow the silver layout.
+    missing).  Output columns follow the silver layout; columns that it lacks
+    come after it.
     """
     if "year" not in trips.columns:
         trips = with_date_parts(trips)
-    return clean_and_enrich(trips, zones, spark).select(SILVER_COLUMNS)
+    cleaned = clean_and_enrich(trips, zones, spark)
+    return cleaned.select(SILVER_COLUMNS + [c for c in cleaned.columns if c not in SILVER_COLUMNS])
 
 
 def clean_and_enrich(records: DataFrame, zones: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -151,8 +151,7 @@ def zone_demand_clusters(silver: DataFrame, k: int = 4, seed: int = 11) -> DataF
     profiles (one row per zone).  Returns each zone with its cluster, trip
     count and busiest hour.
     """
-    per_zone = silver.groupBy("PU_LocID").agg(
-        F.any_value("pickup_zone").alias("pickup_zone"),
+    per_zone = silver.groupBy("PU_LocID", "pickup_zone").agg(
         F.count(F.lit(1)).alias("trips"),
         *[F.count_if(F.col("pickup_hour") == h).alias(f"h{h:02d}") for h in range(24)],
     )

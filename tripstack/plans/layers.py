@@ -20,17 +20,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstack.functions import cents as cents_col
 from tripstack.operators import cleaning as C
 from tripstack.operators import marts as M
-from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS, TRIP_COLUMNS
-from tripstack.sources import read_bronze, read_trips, read_zones, validate_trip_schema
+from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS
+from tripstack.sources import read_bronze, read_trip_files, read_zones
+from tripstack.sources.tables import conform
 
 SILVER_TRIPS = "trips_cleaned"
 SILVER_ZONE_HOUR = "zone_hour_fare_rank"
 SILVER_DAILY = "daily_borough_trips"
 GOLD_MARTS = ("zone_performance", "hourly_demand", "payment_analysis")
+SILVER_PARTITIONS = {SILVER_TRIPS: "pickup_date", SILVER_ZONE_HOUR: "pickup_zone", SILVER_DAILY: "pickup_date"}
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ def write_bronze_trips(trips: DataFrame, path: str, replace_days_only: bool = Fa
     The count is read back from the written files, which Parquet answers from
     its footers without reading the data.
     """
-    rows = C.with_date_parts(trips.select(TRIP_COLUMNS))
+    rows = C.with_date_parts(trips)
     writer = rows.hint("rebalance", *DATE_PART_COLUMNS).write.mode("overwrite")
     if replace_days_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -67,19 +70,23 @@ def build_bronze(spark: SparkSession, trips_path: str, zones_path: str, root: st
 
     Trips go to ``root/trips`` partitioned by year, month and day of pickup
     (null date parts for a null pickup); the lookup goes to ``root/zones``.
-    Both replace earlier content.  The trip files' schema is validated first
-    and the load stops if a column the cleaning job needs is missing or of an
-    unaccepted type.  Returns the paths and the ingested row count.
+    Both replace earlier content.  ``trips_path`` may be a glob over files whose
+    schemas differ, and the lookup a CSV file; every column of every trip file is
+    kept.  The load stops before it writes if a file lacks a column the cleaning
+    job needs or has it in an unaccepted type.  Returns the paths and the ingested row count.
     """
-    validate_trip_schema(spark, spark.read.parquet(trips_path).schema, fail=True)
     trips_out, zones_out = f"{root}/trips", f"{root}/zones"
-    count = write_bronze_trips(read_trips(spark, trips_path), trips_out)
+    files = spark.read.format("binaryFile").load(trips_path).inputFiles()
+    count = write_bronze_trips(read_trip_files(spark, files, check=True), trips_out)
     read_zones(spark, zones_path).write.mode("overwrite").parquet(zones_out)
     return BronzeResult(trips_out, zones_out, count)
 
 
 def _save_table(df: DataFrame, name: str, partition_col: str | None, bounded: bool = False) -> None:
-    """Replace a managed Parquet table partitioned by ``partition_col``.
+    """Replace a table: write its files at its place in the database, then register it over them.
+
+    The files decide what is stored and the catalog only points to them, so a write
+    that was killed, or a catalog that starts empty, is no obstacle to the next run.
 
     Trip-level tables are rebalanced on the partition column, so adaptive
     execution splits a hot partition value over several tasks.  ``bounded``
@@ -93,10 +100,37 @@ def _save_table(df: DataFrame, name: str, partition_col: str | None, bounded: bo
         df = df.repartition(tasks, partition_col)
     elif partition_col:
         df = df.hint("rebalance", partition_col)
-    writer = df.write.mode("overwrite").format("parquet")
+    spark, path = df.sparkSession, _table_path(df.sparkSession, name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    writer = df.write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
-    writer.saveAsTable(name)
+    writer.parquet(path)
+    _register(spark, name, df.schema, partition_col)
+
+
+def _table_path(spark: SparkSession, name: str) -> str:
+    """Where a table of a database keeps its files: under the database's folder."""
+    database, table = (part.strip("`") for part in name.split("."))
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+
+
+def _register(spark: SparkSession, name: str, schema: T.StructType, partition_col: str | None) -> None:
+    columns = [f for f in schema.fields if f.name != partition_col] + [f for f in schema.fields if f.name == partition_col]
+    listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+    parts = f" PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+    spark.sql(f"CREATE TABLE {name} ({listed}) USING parquet{parts} LOCATION '{_table_path(spark, name)}'")
+    if partition_col:
+        spark.catalog.recoverPartitions(name)
+
+
+def attach_tables(spark: SparkSession, database: str, location: str | None, partition_cols: dict[str, str | None]) -> None:
+    """Register the stored tables of a database that this session's catalog does not know yet."""
+    ensure_database(spark, database, location)
+    for table, partition_col in partition_cols.items():
+        name = f"`{database}`.`{table}`"
+        if not spark.catalog.tableExists(name):
+            _register(spark, name, spark.read.parquet(_table_path(spark, name)).schema, partition_col)
 
 
 def build_silver(spark: SparkSession, bronze_trips: str, bronze_zones: str, database: str,
@@ -112,10 +146,15 @@ def build_silver(spark: SparkSession, bronze_trips: str, bronze_zones: str, data
     silver = C.clean_trips(read_bronze(spark, bronze_trips), read_zones(spark, bronze_zones), spark)
     trips_table = f"`{database}`.`{SILVER_TRIPS}`"
     _save_table(silver, trips_table, "pickup_date")
-    stored = read_silver(spark, trips_table)
+    write_summaries(spark, database)
+    return trips_table
+
+
+def write_summaries(spark: SparkSession, database: str) -> None:
+    """Replace both summary tables of a silver database by those of its stored trips."""
+    stored = read_silver(spark, f"`{database}`.`{SILVER_TRIPS}`")
     _save_table(M.zone_hour_fare_rank(stored), f"`{database}`.`{SILVER_ZONE_HOUR}`", "pickup_zone", bounded=True)
     _save_table(M.daily_borough_trips(stored), f"`{database}`.`{SILVER_DAILY}`", "pickup_date", bounded=True)
-    return trips_table
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
@@ -178,6 +217,8 @@ def layer_refresh(spark: SparkSession, trips_path: str, zones_path: str, cfg: La
     silver_table = f"`{cfg.silver_database}`.`{SILVER_TRIPS}`"
     if first <= 1:
         silver_table = build_silver(spark, trips_out, zones_out, cfg.silver_database, cfg.silver_location)
+    else:
+        attach_tables(spark, cfg.silver_database, cfg.silver_location, SILVER_PARTITIONS)
     if first <= 2:
         build_gold(spark, silver_table, cfg.gold_database, cfg.gold_location)
     return table_counts(spark, cfg)
@@ -207,20 +248,32 @@ def load_trip_days(spark: SparkSession, batch: DataFrame, bronze_root: str, silv
     """Reload a batch of trips, replacing only the pickup days it contains.
 
     Bronze day partitions and silver ``pickup_date`` partitions present in the
-    batch are overwritten (dynamic partition overwrite); every other
-    partition, including the null-pickup partition, is untouched, so loading
-    the same batch twice changes nothing.
+    batch are overwritten (dynamic partition overwrite).  A day of the batch
+    whose trips all fail cleaning ends up empty in silver.  Every other partition,
+    including the null-pickup partition, is untouched, so loading the same batch
+    twice changes nothing.  The silver summaries are computed anew.
     """
     write_bronze_trips(batch, f"{bronze_root}/trips", replace_days_only=True)
     zones = read_zones(spark, f"{bronze_root}/zones")
-    cleaned = C.clean_trips(batch, zones, spark).select(SILVER_COLUMNS)
-    table_cols = spark.table(silver_table).columns
+    cleaned = C.clean_trips(batch, zones, spark)
+    known = {c.lower() for c in spark.table(silver_table).columns}
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in cleaned.schema if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {silver_table} ADD COLUMNS ({', '.join(new)})")
+    stored_schema = spark.table(silver_table).schema
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        cleaned.select(table_cols).hint("rebalance", "pickup_date").write.insertInto(silver_table, overwrite=True)
+        conform(cleaned, stored_schema).hint("rebalance", "pickup_date").write.insertInto(silver_table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    day = F.to_date("tpep_pickup_datetime").alias("pickup_date")
+    emptied = batch.select(day).dropna().distinct().join(cleaned.select("pickup_date").distinct(), "pickup_date", "left_anti")
+    stored = {row["pickup_date"] for row in spark.table(silver_table).select("pickup_date").distinct().join(emptied, "pickup_date").collect()}
+    no_row = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored_schema if f.name != "pickup_date")
+    for date in sorted(stored):
+        spark.sql(f"INSERT OVERWRITE {silver_table} PARTITION (pickup_date = DATE '{date}') SELECT {no_row} WHERE false")
+    write_summaries(spark, silver_table.split(".")[0].strip("`"))
 
 
 def bronze_day_slice(spark: SparkSession, bronze_trips: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,18 +26,19 @@ from tripstack.schemas import (
 )
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast the columns of ``schema`` to their declared types, by name.
+def conform(df: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
+    """Cast the columns of ``schema`` to their declared types, by name in any case.
 
-    Columns missing from ``df`` become typed nulls; other columns are dropped.
+    Columns missing from ``df`` become typed nulls.  With ``keep_others`` the columns
+    that ``schema`` lacks follow as they are; otherwise they are dropped.
     """
-    present = set(df.columns)
-    return df.select(
-        [
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    present = {name.lower(): name for name in df.columns}
+    known = {f.name.lower() for f in schema.fields}
+    columns = [
+        (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return df.select(columns + [name for name in df.columns if keep_others and name.lower() not in known])
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -44,27 +46,35 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), TRIPS_SCHEMA)
 
 
-def read_trip_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read trip files whose numeric columns drift between integer and double.
+def read_trip_files(spark: SparkSession, paths: Iterable[str], check: bool = False) -> DataFrame:
+    """Read trip files whose schemas drift: other number types, other case, more columns.
 
     Files are grouped by their physical schema (one footer read per file
     through Spark), each group is read in one scan and cast to the declared
-    types, and the groups are unioned by name.  No row is dropped or added.
+    types, and the groups are unioned by name.  No row or column is dropped; a
+    column that only some files have is null in the others' rows.  With ``check``,
+    a file that lacks a column the cleaning job needs stops the read.
     """
     paths = list(paths)
     groups: dict[str, list[str]] = {}
     for p in paths:
         key = spark.read.parquet(p).schema.json()
         groups.setdefault(key, []).append(p)
-    frames = [conform(spark.read.parquet(*ps), TRIPS_SCHEMA) for ps in groups.values()]
+    frames = [spark.read.parquet(*ps) for _, ps in sorted(groups.items())]
+    if check:
+        for f in frames:
+            validate_trip_schema(spark, f.schema, fail=True)
+    frames = [conform(f, TRIPS_SCHEMA, keep_others=True) for f in frames]
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup from Parquet."""
+    """The zone lookup from Parquet, or from CSV if the path ends in ``.csv``."""
+    if path.lower().endswith(".csv"):
+        return read_zone_csv(spark, path)
     return conform(spark.read.parquet(path), ZONES_SCHEMA)
 
 
@@ -85,8 +95,20 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The day-partitioned bronze trip store, columns in bronze order."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(BRONZE_COLUMNS)
+    """The day-partitioned bronze trip store: the declared columns, then any others that it holds.
+
+    The others are found by merging the schemas of all files, which Spark does in
+    tasks; a store without rows has no files and so only the declared columns.
+    """
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = BRONZE_SCHEMA
+    others = [f for f in found.fields if f.name not in BRONZE_COLUMNS]
+    schema = T.StructType(BRONZE_SCHEMA.fields + others)
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -118,10 +140,10 @@ def validate_trip_schema(spark: SparkSession, schema: T.StructType, fail: bool =
     required column is missing or of an unaccepted type.  Only the schema is
     inspected; no data is read.
     """
-    found = {f.name: f.dataType.simpleString() for f in schema.fields}
+    found = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
     rows = []
     for name, accepted in REQUIRED_TRIP_TYPES:
-        t = found.get(name)
+        t = found.get(name.lower())
         rows.append((name, t, t is not None and t in accepted))
     bad = [r[0] for r in rows if not r[2]]
     if fail and bad:
