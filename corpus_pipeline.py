@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.llm import jobs
-from tripstack.llm.byte_bpe import decode, encode
+from tripstack.llm import byte_bpe, jobs
 from tripstack.llm.decontaminate import find_benchmark_text, is_contaminated
 from tripstack.llm.line_dedup import LineIndex
 from tripstack.llm.line_quality import quality_score
@@ -49,10 +48,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    words = jobs.vocabulary()
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tokens", encode(F.col("text"), words))
-    decoded = decode(F.col("tokens.ids"), F.col("tokens.offsets"), words)
-    return encoded.select("doc_id", F.size("tokens.ids").alias("n_tokens"), F.col("tokens.ids").alias("token_ids"), (decoded == F.encode("text", "UTF-8")).alias("round_trip"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = byte_bpe.encode_documents(texts, jobs.vocabulary(), decoded=True)
+    same = F.col("decoded") == F.encode("text", "UTF-8")
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("round_trip"))
 
 
 STAGES = [

@@ -13,17 +13,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripstack.llm import pretokens
+from tripstack.llm import pretokens, scan
 
 #: Distinct pre-tokens that a task keeps; beyond it, the kept ones are forgotten.
 KEPT_PIECES = 400_000
 #: Bytes from which on a pre-token is merged in passes, as its length squared would count otherwise.
 LONG_PIECE = 200
-#: Characters scanned at once; a longer text is scanned on its own.
-SCAN_CHARS = 1 << 19
 
 
 def read_ranks(path: str) -> bytes:
@@ -101,41 +100,61 @@ def _token_bytes(vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in tokens])])
 
 
-def encode(text: Column, vocabulary: bytes) -> Column:
-    """Struct of ``ids`` and ``offsets``: the tokens of a text and the byte at which each begins.
-
-    A null text is an empty one, which has no tokens.  Strings that look like special
-    tokens are ordinary text.
+def _encode(texts: list[str], vocabulary: bytes) -> tuple[pa.ListArray, pa.ListArray]:
+    """Token ids of each text, and the byte at which each token begins."""
+    merges, (_, begins) = _merges(vocabulary), _token_bytes(vocabulary)
+    rows = [np.fromiter(chain.from_iterable(map(merges.__getitem__, x)), np.int32) for x in pretokens.split(texts)]
+    ends = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int32)
+    ids = np.concatenate([*rows, np.zeros(0, np.int32)])
+    at = np.concatenate([[0], np.cumsum(begins[ids + 1] - begins[ids])])
+    offsets = at[:-1] - np.repeat(at[ends[:-1]], np.diff(ends))
+    return tuple(pa.ListArray.from_arrays(pa.array(ends), pa.array(x.astype(np.int32))) for x in (ids, offsets))
+
+
+def _decode(ids: pa.ListArray, offsets: pa.ListArray, vocabulary: bytes) -> pa.BinaryArray:
+    """The bytes of each row's tokens, every token put where its offset says."""
+    data, begins = _token_bytes(vocabulary)
+    out = []
+    for own, at in zip(ids, offsets):
+        own, at = (x.values.to_numpy() if x.is_valid and len(x) else np.zeros(0, np.int32) for x in (own, at))
+        lengths = begins[own + 1] - begins[own]
+        out.append(data[np.repeat(begins[own] - (at - at[:1]), lengths) + np.arange(lengths.sum())].tobytes())
+    return pa.array(out, pa.binary())
+
+
+def encode_documents(docs: DataFrame, vocabulary: bytes, text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """All columns of the documents with ``token_ids`` and ``token_offsets``, and with ``decoded`` if asked for.
+
+    An offset is the byte of the text at which a token begins; ``decoded`` has the bytes
+    that the tokens give again.  A null text is an empty one, which has no tokens.
+    Strings that look like special tokens are ordinary text.  Earlier columns with
+    these three names are replaced.  Results leave a task in small batches, so its memory
+    does not depend on how many documents Spark hands over at once.
     """
+    added = {"token_ids": T.ArrayType(T.IntegerType()), "token_offsets": T.ArrayType(T.IntegerType())}
+    if decoded:
+        added["decoded"] = T.BinaryType()
+    kept = [x for x in docs.columns if x not in ("token_ids", "token_offsets", "decoded")]
+    schema = T.StructType([docs.schema[x] for x in kept] + [T.StructField(name, kind) for name, kind in added.items()])
 
-    @F.arrow_udf("ids array<int>, offsets array<int>")
-    def run(column: pa.Array) -> pa.Array:
-        merges, (_, begins) = _merges(vocabulary), _token_bytes(vocabulary)
-        rows = []
-        for texts in pretokens.batches(column.fill_null("").to_pylist(), SCAN_CHARS):
-            for pieces in pretokens.split(texts):
-                rows.append(np.fromiter(chain.from_iterable(map(merges.__getitem__, pieces)), np.int32))
-        ends = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int32)
-        ids = np.concatenate([*rows, np.zeros(0, np.int32)])
-        at = np.concatenate([[0], np.cumsum(np.diff(begins)[ids])])
-        offsets = at[:-1] - np.repeat(at[ends[:-1]], np.diff(ends))
-        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x.astype(np.int32))) for x in (ids, offsets)]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+    def run(batches):
+        for batch in batches:
+            start = 0
+            for texts in scan.text_lists(batch[text_col]):
+                ids, offsets = _encode(texts, vocabulary)
+                columns = batch.select(kept).slice(start, len(texts)).columns + [ids, offsets]
+                columns += [_decode(ids, offsets, vocabulary)] if decoded else []
+                start += len(texts)
+                yield pa.RecordBatch.from_arrays(columns, names=kept + list(added))
 
-    return run(text)
+    return docs.select(*dict.fromkeys([*kept, text_col])).mapInArrow(run, schema)
 
 
 def decode(ids: Column, offsets: Column, vocabulary: bytes) -> Column:
-    """The bytes of consecutive tokens, each put where its offset says, counted from the first one's."""
+    """The bytes of consecutive tokens of a text, from the first one's offset on; null gives none."""
 
     @F.arrow_udf("binary")
     def run(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        data, begins = _token_bytes(vocabulary)
-        out = []
-        for own, at in zip(ids, offsets):
-            own, at = (x.values.to_numpy() if x.is_valid and len(x) else np.zeros(0, np.int32) for x in (own, at))
-            lengths = begins[own + 1] - begins[own]
-            out.append(data[np.repeat(begins[own] - (at - at[:1]), lengths) + np.arange(lengths.sum())].tobytes())
-        return pa.array(out, pa.binary())
+        return _decode(ids, offsets, vocabulary)
 
     return run(ids, offsets)

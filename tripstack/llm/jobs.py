@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.llm.byte_bpe import decode, encode, read_ranks
+from tripstack.llm.byte_bpe import encode_documents, read_ranks
 from tripstack.llm.decontaminate import find_benchmark_text, is_contaminated
 from tripstack.llm.line_dedup import LineIndex
 from tripstack.llm.line_quality import LineField, fit_line_quality, quality_score
@@ -91,14 +91,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of each document and the bytes they decode to."""
-    words = vocabulary(tokenizer_dir)
-    tokens = _table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), words).alias("tokens"))
-    ids = F.col("tokens.ids")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    tokens = encode_documents(docs, vocabulary(tokenizer_dir), decoded=True)
     return tokens.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(ids, F.col("tokens.offsets"), words), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

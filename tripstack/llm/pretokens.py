@@ -146,14 +146,3 @@ def split(texts: list[str]) -> list[list[str]]:
     found = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
     first = np.searchsorted(starts, offsets).tolist()
     return [found[a:b] for a, b in zip(first, first[1:])]
-
-
-def batches(texts: list[str], limit: int):
-    """Consecutive texts of about ``limit`` characters together; a longer text comes alone."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > limit:
-            yield texts[start:i]
-            start, size = i, 0
-        size += len(text)
-    yield texts[start:]

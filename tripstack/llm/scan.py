@@ -45,6 +45,12 @@ def pieces(offsets: np.ndarray, limit: int = 1 << 20):
         i = j
 
 
+def text_lists(column: pa.Array, limit: int = 1 << 19):
+    """The texts of an Arrow column as lists of about ``limit`` bytes together; null is empty."""
+    for i, j in pieces(text_bytes(column)[1], limit):
+        yield column.slice(i, j - i).fill_null("").to_pylist()
+
+
 def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray):
     """Start and end byte of every word, and the number of the first word of each document.
 

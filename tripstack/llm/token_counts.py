@@ -19,12 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripstack.llm import pretokens
+from tripstack.llm import pretokens, scan
 
 #: Distinct pre-tokens whose counts a task keeps; beyond it, the kept ones are forgotten.
 KEPT_PIECES = 1_000_000
-#: Characters scanned at once; a longer text is scanned on its own.
-SCAN_CHARS = 1 << 19
 
 
 class UnigramCounts:
@@ -83,7 +81,7 @@ def count_tokens(text: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("n_pretokens long, n_tokens long")
     def run(column: pa.Array) -> pa.Array:
         counts, n_pretokens, n_tokens = _counts(vocabulary), [], []
-        for texts in pretokens.batches(column.fill_null("").to_pylist(), SCAN_CHARS):
+        for texts in scan.text_lists(column):
             split = pretokens.split(texts)
             n_pretokens += map(len, split)
             n_tokens += counts.count(split)
