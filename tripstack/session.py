@@ -15,13 +15,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting one only when unset."""
+    """Return the session's shared checkpoint folder; a local session without one gets a new one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tripstack-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
