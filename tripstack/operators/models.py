@@ -173,22 +173,23 @@ def fare_anomalies(silver: DataFrame, min_trips: int = 20, factor: float = 5.0)
     only pairs with at least ``min_trips`` trips flag anything.  It is
     computed with bounded memory per pair (:func:`exact_median`), since fare
     per mile is close to unique per trip and one pair may hold a large share
-    of all trips.  Pair medians are one row per zone pair, bounded by the
-    zone lookup squared, and are joined back to the trips with a broadcast
-    after a size check.
+    of all trips.  The narrow fare-per-mile rows are written once for all steps, and
+    so are the pair medians: one row per zone pair, bounded by the zone lookup
+    squared, and broadcast to the trips after a size check.
     """
     from tripstack.operators.cleaning import bounded_broadcast
     from tripstack.operators.quantiles import exact_median
+    from tripstack.session import stored
 
-    fpm = silver.select("trip_id", "PU_LocID", "DO_LocID",
-                        (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile"))
+    fare_per_mile = (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile")
+    fpm = stored(silver.select("trip_id", "PU_LocID", "DO_LocID", fare_per_mile), "fare_per_mile")
     medians = (
         exact_median(fpm, ["PU_LocID", "DO_LocID"], "fare_per_mile", "pair_median")
         .where(F.col("n") >= min_trips)
         .drop("n")
     )
     return (
-        fpm.join(bounded_broadcast(medians), ["PU_LocID", "DO_LocID"])
+        fpm.join(bounded_broadcast(stored(medians, "pair_medians")), ["PU_LocID", "DO_LocID"])
         .where((F.col("fare_per_mile") > factor * F.col("pair_median"))
                | (F.col("fare_per_mile") < F.col("pair_median") / factor))
         .select("trip_id", "PU_LocID", "DO_LocID", "fare_per_mile", "pair_median")

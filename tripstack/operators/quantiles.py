@@ -7,12 +7,13 @@ continuous measure in a hot group.  :func:`exact_median` instead
 1. sketches each group with ``percentile_approx`` (rank error at most
    n / accuracy) to find a narrow value band [lo, hi] that must contain the
    middle ranks,
-2. counts the rows below the band and the rows per distinct value inside it
-   (a band holds about 6 n / accuracy rows), and
-3. walks the band's cumulative counts with a window to pick the middle value,
-   or the mean of the two middle values when n is even.
+2. counts, in one pass, the rows below the band and the rows per distinct value
+   inside it (a band holds about 6 n / accuracy rows), and
+3. walks the cumulative counts with a window to pick the middle value, or the
+   mean of the two middle values when n is even.
 
-Three aggregations and a window over band rows; no group is ever collected.
+The bands, one row per group, are written once and broadcast if they are few, so
+the rows themselves are only shuffled as counts.  No group is ever collected.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstack.operators.cleaning import bounded_broadcast
+from tripstack.session import stored
+
 ACCURACY = 10_000
 
 
@@ -39,20 +43,15 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
         F.when(F.col("n") <= 4 * accuracy, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
         F.when(F.col("n") <= 4 * accuracy, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
     )
-    tagged = vals.join(bounds, keys)
-    below = tagged.where(F.col("_x") < F.col("_lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_below"))
-    band = (
-        tagged.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = (
-        band.join(bounds.select(*keys, "n"), keys)
-        .join(below, keys, "left")
-        .withColumn("_below", F.coalesce(F.col("_below"), F.lit(0)))
-        .withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
-        .withColumn("_from", F.col("_upto") - F.col("_c") + 1)
+    # Rows below the band are counted under a null value, which sorts first.
+    counts = (
+        vals.join(bounded_broadcast(stored(bounds, "median_bands")), keys)
+        .where(F.col("_x") <= F.col("_hi"))
+        .groupBy(*keys, "n", F.when(F.col("_x") >= F.col("_lo"), F.col("_x")).alias("_x"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
+    w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_x")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = counts.withColumn("_upto", F.sum("_c").over(w)).withColumn("_from", F.col("_upto") - F.col("_c") + 1)
     # Middle ranks (1-based): (n + 1) / 2 twice when n is odd, n / 2 and n / 2 + 1 when even.
     r1 = F.floor((F.col("n") + 1) / 2)
     r2 = F.floor(F.col("n") / 2) + 1
