@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rowcompare import duck_rows, same_rows
+from tripstack import jobs
 from tripstack.operators import cleaning as C
+from tripstack.operators import reports as R
 from tripstack.plans import layers as L
 from tripstack.plans import maintenance as MT
 from tripstack.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, TRIP_COLUMNS
@@ -86,8 +89,31 @@ def test_day_slice_reads_only_matching_partitions(spark, stores):
     sliced = L.bronze_day_slice(spark, f"{cfg.bronze_root}/trips")
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "make_date" in plan
+    listed = set(re.findall(r"year=\d+/month=\d+", sliced._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation().location().rootPaths().mkString(" ")))
+    assert listed == {"year=2024/month=3"}
     dates = {r[0] for r in sliced.select(F.to_date("tpep_pickup_datetime")).distinct().collect()}
     assert dates and all(d.year == 2024 and d.month == 3 for d in dates)
+    whole = read_bronze(spark, f"{cfg.bronze_root}/trips")
+    assert sliced.columns == whole.columns and sliced.count() == whole.where("year = 2024 and month = 3").count()
+    assert L.bronze_day_slice(spark, f"{cfg.bronze_root}/trips", dt.date(1950, 1, 1), dt.date(1950, 1, 3)).count() == 0
+
+
+def test_pages_of_stored_marts_do_not_read_trips(spark, odd, stores):
+    cfg, _, _ = stores
+    fresh = {"zone_performance": jobs.page_zone_performance, "hourly_demand": jobs.page_hourly_demand,
+             "payment_analysis": jobs.page_payment_analysis}
+    for mart, page in fresh.items():
+        stored = R.page(L.read_mart(spark, cfg.gold_database, mart), 2, 5)
+        assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in page(spark, odd, 2, 5).collect()]
+        assert all(f"/{mart}/" in path for path in stored.inputFiles())
+
+
+def test_summaries_alone_are_stored_by_partition(spark, odd, stores):
+    cfg, _, _ = stores
+    for name, query in (("zone_hour_fare_rank", jobs.zone_hour_fare_rank), ("daily_borough_trips", jobs.daily_borough_trips)):
+        alone = query(spark, odd)
+        assert all("/pickup_" in path for path in alone.inputFiles())
+        assert same_rows(_rows(alone), _rows(spark.table(f"`{cfg.silver_database}`.`{name}`").select(alone.columns))) is None
 
 
 def test_incremental_load_is_idempotent(spark, odd, stores):

@@ -3,8 +3,8 @@
 A data folder holds one Parquet table per name (``trips.parquet``,
 ``taxi_zones.parquet``, ``trip_feed.parquet``, ``documents.parquet``).  Every
 function reads what it needs from there, builds the plan from the operators
-and returns a DataFrame without running it, except for the layer jobs, which
-write their stores first and return what they wrote.
+and returns a DataFrame without running it, except for the layer jobs and those
+that store a summary, which write first and return what they wrote.
 """
 
 from __future__ import annotations
@@ -50,11 +50,21 @@ def payment_analysis(spark, data_dir):
 
 
 def zone_hour_fare_rank(spark, data_dir):
-    return M.zone_hour_fare_rank(silver_of(spark, data_dir))
+    """Hours ranked by mean fare in each zone, stored by zone and read back."""
+    return _summary(M.zone_hour_fare_rank(silver_of(spark, data_dir)), "zone_hour_fare_rank")
 
 
 def daily_borough_trips(spark, data_dir):
-    return M.daily_borough_trips(silver_of(spark, data_dir))
+    """Trips per date and borough, stored by date and read back."""
+    return _summary(M.daily_borough_trips(silver_of(spark, data_dir)), "daily_borough_trips")
+
+
+def _summary(rows: DataFrame, table: str) -> DataFrame:
+    from tripstack.plans.layers import ensure_database, store_summary
+
+    cfg = _layer_config(rows.sparkSession, table)
+    ensure_database(rows.sparkSession, cfg.silver_database, cfg.silver_location)
+    return store_summary(rows, cfg.silver_database, table)
 
 
 def dropoff_zone_performance(spark, data_dir):

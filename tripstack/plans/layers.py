@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,8 +154,15 @@ def build_silver(spark: SparkSession, bronze_trips: str, bronze_zones: str, data
 def write_summaries(spark: SparkSession, database: str) -> None:
     """Replace both summary tables of a silver database by those of its stored trips."""
     stored = read_silver(spark, f"`{database}`.`{SILVER_TRIPS}`")
-    _save_table(M.zone_hour_fare_rank(stored), f"`{database}`.`{SILVER_ZONE_HOUR}`", "pickup_zone", bounded=True)
-    _save_table(M.daily_borough_trips(stored), f"`{database}`.`{SILVER_DAILY}`", "pickup_date", bounded=True)
+    store_summary(M.zone_hour_fare_rank(stored), database, SILVER_ZONE_HOUR)
+    store_summary(M.daily_borough_trips(stored), database, SILVER_DAILY)
+
+
+def store_summary(rows: DataFrame, database: str, table: str) -> DataFrame:
+    """Replace one summary table of a silver database and return it read back."""
+    name = f"`{database}`.`{table}`"
+    _save_table(rows, name, SILVER_PARTITIONS[table], bounded=True)
+    return rows.sparkSession.table(name).select(rows.columns)
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
@@ -177,15 +185,21 @@ def build_gold(spark: SparkSession, silver_table: str, database: str, location:
     }
     for name, mart in marts.items():
         _save_table(mart, f"`{database}`.`{name}`", None)
-    return read_zone_mart(spark, database)
+    return read_mart(spark, database, "zone_performance")
+
 
+def read_mart(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A stored mart in its own order, for pages and reports that need not see the trips again.
 
-def read_zone_mart(spark: SparkSession, database: str) -> DataFrame:
-    """The stored zone performance mart in revenue order (exact cents, then names)."""
-    mart = spark.table(f"`{database}`.`zone_performance`")
-    return mart.orderBy(
-        F.round(F.col("total_revenue") * 100).desc(), "pickup_borough", "pickup_zone"
-    ).select("pickup_borough", "pickup_zone", "total_trips", "avg_fare", "total_revenue")
+    Zones come by revenue (exact cents, then names), hours by hour, and payment
+    methods by trips.
+    """
+    order = {
+        "zone_performance": [F.round(F.col("total_revenue") * 100).desc(), "pickup_borough", "pickup_zone"],
+        "hourly_demand": ["pickup_hour"],
+        "payment_analysis": [F.desc("total_trips"), "payment_method"],
+    }
+    return spark.table(f"`{database}`.`{name}`").orderBy(*order[name])
 
 
 @dataclass(frozen=True)
@@ -278,13 +292,21 @@ def load_trip_days(spark: SparkSession, batch: DataFrame, bronze_root: str, silv
 
 def bronze_day_slice(spark: SparkSession, bronze_trips: str,
                      start: dt.date = dt.date(2024, 3, 1), end: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
-    """Bronze rows with pickup date in [start, end), listing only matching days.
+    """Bronze rows with pickup date in [start, end), listing only the folders of these days.
 
-    The predicate references partition columns only, so Spark evaluates it
-    against partition values while listing and never opens other days.
+    If the store has none of them, the same predicate on the partition columns
+    leaves no row of the whole store.
     """
+    days = (start + dt.timedelta(n) for n in range((end - start).days))
+    folders = ",".join(f"year={d.year}/month={d.month}/day={d.day}" for d in days)
+    try:
+        rows = read_bronze(spark, bronze_trips, f"/{{{folders}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = read_bronze(spark, bronze_trips)
     day = F.make_date("year", "month", "day")
-    return read_bronze(spark, bronze_trips).where((day >= F.lit(start)) & (day < F.lit(end)))
+    return rows.where((day >= F.lit(start)) & (day < F.lit(end)))
 
 
 def silver_date_slice(spark: SparkSession, silver_table: str,
@@ -342,9 +364,10 @@ __all__ = [
     "ensure_database",
     "layer_refresh",
     "load_trip_days",
+    "read_mart",
     "read_silver",
-    "read_zone_mart",
     "silver_date_slice",
+    "store_summary",
     "table_counts",
     "write_bronze_trips",
 ]

@@ -94,21 +94,23 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, folders: str = "") -> DataFrame:
     """The day-partitioned bronze trip store: the declared columns, then any others that it holds.
 
+    ``folders`` is a pattern of partition folders under ``path``; no others are listed.
+
     The others are found by merging the schemas of all files, which Spark does in
     tasks; a store without rows has no files and so only the declared columns.
     """
     try:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        found = spark.read.options(basePath=path, mergeSchema=True).parquet(path + folders).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         found = BRONZE_SCHEMA
     others = [f for f in found.fields if f.name not in BRONZE_COLUMNS]
     schema = T.StructType(BRONZE_SCHEMA.fields + others)
-    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+    return spark.read.schema(schema).option("basePath", path).parquet(path + folders).select(schema.fieldNames())
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
