@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.functions import duration_minutes
+from tripstack.session import stored
 
 TRAIN_END = dt.date(2024, 11, 1)
 TEST_END = dt.date(2025, 1, 1)
@@ -116,9 +117,10 @@ def demand_forecast(silver: DataFrame, start: dt.datetime = dt.datetime(2024, 12
     Every forecast hour looks back 1 to ``weeks`` whole weeks, all before
     ``start``; hours without trips count as 0.  Averaging several weeks of
     the same weekday and hour removes most of the noise of a single week.
+    The hourly counts are written once; all steps read them, not the trips.
     """
-    counts = hourly_counts(silver)
-    boroughs = silver.select("pickup_borough").distinct()
+    counts = stored(hourly_counts(silver), "hourly_counts")
+    boroughs = counts.select("pickup_borough").distinct()
     start_ts = F.lit(start).cast("timestamp_ntz")
     grid = boroughs.select(
         "pickup_borough",
@@ -179,7 +181,6 @@ def fare_anomalies(silver: DataFrame, min_trips: int = 20, factor: float = 5.0)
     """
     from tripstack.operators.cleaning import bounded_broadcast
     from tripstack.operators.quantiles import exact_median
-    from tripstack.session import stored
 
     fare_per_mile = (F.col("fare_amount") / F.col("trip_distance")).alias("fare_per_mile")
     fpm = stored(silver.select("trip_id", "PU_LocID", "DO_LocID", fare_per_mile), "fare_per_mile")
