@@ -84,3 +84,35 @@ def test_layers_rerun_in_separate_processes(sf001):
     os.makedirs(f"{root}/gold.db/hourly_demand/_temporary/0", exist_ok=True)  # what a killed write leaves
     for start in ("bronze", "gold"):
         assert _run(root, sf001, "--start-at", start) == first
+
+
+def test_corrections_reach_both_stores_and_no_other_day(spark, sf001):
+    """Made-up corrections: one trip withdrawn, one moved from a day that it leaves empty, one sent twice."""
+    root = tempfile.mkdtemp(prefix="tripstack-corrections-")
+    day = F.to_date("tpep_pickup_datetime")
+    clean = C.clean_trips(read_trips(spark, f"{sf001}/trips.parquet"), read_zones(spark, f"{sf001}/taxi_zones.parquet"))
+    trip = clean.select(read_trips(spark, f"{sf001}/trips.parquet").columns).where("month(tpep_pickup_datetime) = 5").limit(1)
+    starts = {1: "2024-06-01 10:00:00", 2: "2024-06-01 23:00:00", 3: "2024-06-02 10:00:00", 4: "2024-06-03 10:00:00"}
+
+    def record(trip_id, start):
+        start = F.lit(start).cast("timestamp_ntz")
+        return trip.withColumns({"trip_id": F.lit(trip_id).cast("long"), "tpep_pickup_datetime": start, "tpep_dropoff_datetime": start + F.expr("INTERVAL 5 MINUTES")})
+
+    trips = record(1, starts[1])
+    for trip_id in (2, 3, 3, 4, 4):  # trips 3 and 4 were delivered twice
+        trips = trips.union(record(trip_id, starts[trip_id]))
+    trips.coalesce(1).write.parquet(f"{root}/in")
+    b = L.build_bronze(spark, f"{root}/in/*.parquet", f"{sf001}/taxi_zones.parquet", f"{root}/bronze")
+    table = L.build_silver(spark, b.trips_path, b.zones_path, "c_silver", f"{root}/silver.db")
+    untouched = [f"{root}/{place}" for place in ("bronze/trips/year=2024/month=6/day=3", "silver.db/trips_cleaned/pickup_date=2024-06-03")]
+    before = [sorted(os.listdir(folder)) for folder in untouched]
+
+    moved = record(3, "2024-06-05 08:00:00").withColumns({"revision": F.lit(2), "withdrawn": F.lit(False)})
+    wrong = record(3, starts[3]).withColumns({"revision": F.lit(1), "withdrawn": F.lit(False)})
+    gone = record(1, starts[1]).withColumns({"revision": F.lit(1), "withdrawn": F.lit(True)})
+    for _ in range(2):
+        L.apply_corrections(spark, moved.union(moved).union(gone).union(wrong), f"{root}/bronze", table)
+        for stored in (read_bronze(spark, b.trips_path), spark.table(table)):
+            rows = stored.select("trip_id", day.cast("string")).collect()
+            assert sorted(map(tuple, rows)) == [(2, "2024-06-01"), (3, "2024-06-05"), (4, "2024-06-03"), (4, "2024-06-03")]
+    assert [sorted(os.listdir(folder)) for folder in untouched] == before

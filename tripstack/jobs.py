@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.operators import analytics as A
 from tripstack.operators import cleaning as C
+from tripstack.operators import fleet as FL
 from tripstack.operators import marts as M
 from tripstack.operators import quality as Q
 from tripstack.operators import reports as R
@@ -173,6 +174,20 @@ def payment_share_by_borough(spark, data_dir):
     return A.payment_share_by_borough(silver_of(spark, data_dir))
 
 
+# Use of the fleet -----------------------------------------------------------------------------
+
+def taxis_in_use(spark, data_dir):
+    return FL.taxis_in_use(silver_of(spark, data_dir))
+
+
+def shared_ride_potential(spark, data_dir):
+    return FL.shared_ride_potential(silver_of(spark, data_dir))
+
+
+def zone_shift_value(spark, data_dir):
+    return FL.zone_shift_value(silver_of(spark, data_dir), zones_of(spark, data_dir))
+
+
 # Reports, pages and display ---------------------------------------------------------------
 
 def page_zone_performance(spark, data_dir, skip: int = 0, limit: int = 10):
@@ -331,6 +346,22 @@ def layer_refresh(spark, data_dir):
     return refresh(spark, table_path(data_dir, "trips"), table_path(data_dir, "taxi_zones"), cfg)
 
 
+def dashboard_from_stored_marts(spark, data_dir):
+    """Store each layer in a run of its own, then the dashboard table from the stored marts.
+
+    The runs share no database names, so each finds what the others stored by its place alone.
+    """
+    from tripstack.plans import layers as L
+
+    runs = [_layer_config(spark, f"dashboard_{run}") for run in ("bronze", "silver", "gold", "panels")]
+    root, silver_at, gold_at = runs[0].bronze_root, runs[1].silver_location, runs[2].gold_location
+    b = _bronze(spark, data_dir, runs[0])
+    L.build_silver(spark, b.trips_path, f"{root}/zones", runs[1].silver_database, silver_at)
+    L.attach_tables(spark, runs[2].silver_database, silver_at, L.SILVER_PARTITIONS)
+    L.build_gold(spark, f"`{runs[2].silver_database}`.`{L.SILVER_TRIPS}`", runs[2].gold_database, gold_at)
+    return L.refresh_dashboard(spark, runs[3].gold_database, gold_at)
+
+
 def bronze_day_slice(spark, data_dir):
     """Land bronze, then read March 2024 from it by partition."""
     from tripstack.plans.layers import bronze_day_slice as day_slice

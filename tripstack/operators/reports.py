@@ -8,10 +8,12 @@ consecutive pages rebuild the mart exactly; Spark plans ``orderBy`` followed by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstack.functions import format_grouped, round_half_even_2
+from tripstack.functions import cents, format_grouped, round_half_even_2
 
 
 def page(ordered: DataFrame, skip: int = 0, limit: int = 10) -> DataFrame:
@@ -90,6 +92,32 @@ def hourly_fare_baseline(hourly: DataFrame) -> DataFrame:
     return hourly.agg(F.avg(round_half_even_2("avg_fare")).alias("baseline"))
 
 
+def dashboard_panels(zones: DataFrame, hourly: DataFrame, payments: DataFrame) -> DataFrame:
+    """The rows of all four dashboard panels from the three marts, numbered in panel order.
+
+    Columns that a panel does not use are null, and a panel whose mart is empty has no
+    rows.  The numbering sorts the few rows of one panel at a time.
+    """
+    revenue = [F.col("revenue_cents").desc(), "pickup_borough", "pickup_zone"]
+    top = zones.withColumn("revenue_cents", cents("total_revenue")).orderBy(*revenue).limit(10)
+    hour, busiest = ["pickup_hour"], [F.col("total_trips").desc(), "payment_method"]
+    panels = [
+        ("demand_curve", demand_curve(hourly), hour, {"label": "pickup_hour", "trips": "total_trips"}),
+        ("payment_mix", payment_mix(payments), busiest, {"label": "payment_method", "trips": "total_trips"}),
+        ("top_revenue_zones", top, revenue, {"label": "pickup_zone", "trips": "total_trips", "amount": "total_revenue"}),
+        ("hourly_fare_profile", hourly_fare_profile(hourly), hour, {"label": "pickup_hour", "amount": "avg_fare", "baseline": "baseline"}),
+    ]
+    types = {"label": "string", "trips": "long", "amount": "double", "baseline": "double"}
+    parts = [
+        rows.select(
+            F.lit(panel).alias("panel"), F.row_number().over(Window.orderBy(*order)).alias("position"),
+            *[(F.col(source[c]) if c in source else F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+        )
+        for panel, rows, order, source in panels
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 DEMAND_CURVE_SQL = """
 SELECT pickup_hour, count(*) AS total_trips FROM silver GROUP BY pickup_hour ORDER BY pickup_hour
 """
@@ -134,3 +162,19 @@ SELECT payment_method, count(*) AS total_trips, avg(fare_amount) AS avg_fare,
        sum(fare_amount) AS total_revenue
 FROM silver GROUP BY payment_method ORDER BY total_trips DESC, payment_method LIMIT 10
 """
+
+DASHBOARD_PANELS_SQL = f"""
+SELECT 'demand_curve' AS panel, CAST(row_number() OVER (ORDER BY pickup_hour) AS INTEGER) AS position,
+       CAST(pickup_hour AS VARCHAR) AS label, total_trips AS trips,
+       CAST(NULL AS DOUBLE) AS amount, CAST(NULL AS DOUBLE) AS baseline
+FROM ({DEMAND_CURVE_SQL})
+UNION ALL
+SELECT 'payment_mix', row_number() OVER (ORDER BY total_trips DESC, payment_method), payment_method, total_trips, NULL, NULL
+FROM ({PAYMENT_MIX_SQL})
+UNION ALL
+SELECT 'top_revenue_zones', row_number() OVER (), pickup_zone, total_trips, total_revenue, NULL
+FROM ({TOP_REVENUE_ZONES_SQL})
+UNION ALL
+SELECT 'hourly_fare_profile', row_number() OVER (ORDER BY pickup_hour), CAST(pickup_hour AS VARCHAR), NULL, avg_fare, baseline
+FROM ({HOURLY_FARE_PROFILE_SQL})
+"""

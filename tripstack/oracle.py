@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from tripstack.operators import analytics as A
 from tripstack.operators import cleaning as C
+from tripstack.operators import fleet as FL
 from tripstack.operators import marts as M
 from tripstack.operators import quality as Q
 from tripstack.operators import reports as R
@@ -55,6 +56,10 @@ SILVER_QUERIES = {
     "rolling_7day_trips": A.ROLLING_7DAY_TRIPS_SQL,
     "cumulative_revenue": A.CUMULATIVE_REVENUE_SQL,
     "fare_median_by_hour": A.FARE_MEDIAN_BY_HOUR_SQL,
+    "taxis_in_use": FL.TAXIS_IN_USE_SQL,
+    "shared_ride_potential": FL.SHARED_RIDE_POTENTIAL_SQL,
+    "zone_shift_value": FL.ZONE_SHIFT_VALUE_SQL,
+    "dashboard_from_stored_marts": R.DASHBOARD_PANELS_SQL,
     "demand_curve": R.DEMAND_CURVE_SQL,
     "payment_mix": R.PAYMENT_MIX_SQL,
     "top_revenue_zones": R.TOP_REVENUE_ZONES_SQL,

@@ -16,6 +16,7 @@ same layer again; a layer starts only after the previous one returned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -26,7 +27,9 @@ from pyspark.sql import types as T
 from tripstack.functions import cents as cents_col
 from tripstack.operators import cleaning as C
 from tripstack.operators import marts as M
-from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS
+from tripstack.operators import reports as R
+from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS, TRIPS_SCHEMA
+from tripstack.session import stored
 from tripstack.sources import read_bronze, read_trip_files, read_zones
 from tripstack.sources.tables import conform
 
@@ -34,6 +37,7 @@ SILVER_TRIPS = "trips_cleaned"
 SILVER_ZONE_HOUR = "zone_hour_fare_rank"
 SILVER_DAILY = "daily_borough_trips"
 GOLD_MARTS = ("zone_performance", "hourly_demand", "payment_analysis")
+DASHBOARD = "dashboard_panels"
 SILVER_PARTITIONS = {SILVER_TRIPS: "pickup_date", SILVER_ZONE_HOUR: "pickup_zone", SILVER_DAILY: "pickup_date"}
 
 
@@ -165,9 +169,10 @@ def store_summary(rows: DataFrame, database: str, table: str) -> DataFrame:
     return rows.sparkSession.table(name).select(rows.columns)
 
 
-def read_silver(spark: SparkSession, table: str) -> DataFrame:
-    """Cleaned trips from the silver table, columns in silver order."""
-    return spark.table(table).select(SILVER_COLUMNS)
+def read_silver(spark: SparkSession, table: str, others: bool = False) -> DataFrame:
+    """Cleaned trips from the silver table, columns in silver order, then any ``others`` it holds."""
+    trips = spark.table(table)
+    return trips.select(SILVER_COLUMNS + [c for c in trips.columns if others and c not in SILVER_COLUMNS])
 
 
 def build_gold(spark: SparkSession, silver_table: str, database: str, location: str | None = None) -> DataFrame:
@@ -202,6 +207,17 @@ def read_mart(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"`{database}`.`{name}`").orderBy(*order[name])
 
 
+def refresh_dashboard(spark: SparkSession, database: str, location: str | None = None) -> DataFrame:
+    """Replace the table ``dashboard_panels`` of a gold database by what its stored marts say.
+
+    Needs only the three marts, which any earlier run may have stored, and reads no trips.
+    """
+    attach_tables(spark, database, location, dict.fromkeys(GOLD_MARTS))
+    name = f"`{database}`.`{DASHBOARD}`"
+    _save_table(R.dashboard_panels(*(spark.table(f"`{database}`.`{mart}`") for mart in GOLD_MARTS)), name, None)
+    return spark.table(name)
+
+
 @dataclass(frozen=True)
 class LayerConfig:
     """Where each layer keeps its stores."""
@@ -258,16 +274,21 @@ def table_counts(spark: SparkSession, cfg: LayerConfig) -> DataFrame:
     return counts
 
 
-def load_trip_days(spark: SparkSession, batch: DataFrame, bronze_root: str, silver_table: str) -> None:
+def load_trip_days(spark: SparkSession, batch: DataFrame, bronze_root: str, silver_table: str,
+                   emptied_days: Sequence[dt.date] = ()) -> None:
     """Reload a batch of trips, replacing only the pickup days it contains.
 
     Bronze day partitions and silver ``pickup_date`` partitions present in the
     batch are overwritten (dynamic partition overwrite).  A day of the batch
     whose trips all fail cleaning ends up empty in silver.  Every other partition,
     including the null-pickup partition, is untouched, so loading the same batch
-    twice changes nothing.  The silver summaries are computed anew.
+    twice changes nothing.  Days of ``emptied_days`` lose their trips in both stores.
+    The silver summaries are computed anew.
     """
     write_bronze_trips(batch, f"{bronze_root}/trips", replace_days_only=True)
+    for d in emptied_days:
+        no_trips = batch.drop(*DATE_PART_COLUMNS).limit(0)
+        no_trips.write.mode("overwrite").parquet(f"{bronze_root}/trips/year={d.year}/month={d.month}/day={d.day}")
     zones = read_zones(spark, f"{bronze_root}/zones")
     cleaned = C.clean_trips(batch, zones, spark)
     known = {c.lower() for c in spark.table(silver_table).columns}
@@ -283,13 +304,43 @@ def load_trip_days(spark: SparkSession, batch: DataFrame, bronze_root: str, silv
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     day = F.to_date("tpep_pickup_datetime").alias("pickup_date")
     emptied = batch.select(day).dropna().distinct().join(cleaned.select("pickup_date").distinct(), "pickup_date", "left_anti")
-    stored = {row["pickup_date"] for row in spark.table(silver_table).select("pickup_date").distinct().join(emptied, "pickup_date").collect()}
+    found = spark.table(silver_table).select("pickup_date").distinct()
+    in_silver = {row["pickup_date"] for row in found.where(F.col("pickup_date").isin(list(emptied_days))).union(found.join(emptied, "pickup_date")).collect()}
     no_row = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored_schema if f.name != "pickup_date")
-    for date in sorted(stored):
+    for date in sorted(in_silver):
         spark.sql(f"INSERT OVERWRITE {silver_table} PARTITION (pickup_date = DATE '{date}') SELECT {no_row} WHERE false")
     write_summaries(spark, silver_table.split(".")[0].strip("`"))
 
 
+def apply_corrections(spark: SparkSession, corrections: DataFrame, bronze_root: str, silver_table: str) -> None:
+    """Apply corrected, late and withdrawn trips to the raw and the cleaned store.
+
+    ``corrections`` holds whole trip records with two more columns: ``revision`` (the highest
+    of a trip_id counts) and ``withdrawn``.  A trip of the batch is stored once afterwards, or
+    not at all if withdrawn; repeats of other trips stay.  Only days that hold or held a trip
+    of the batch are written, each with all its trips, so applying a batch again changes
+    nothing.  Old days are looked up in both stores, so a run that stopped between them can
+    be repeated.
+    """
+    record = F.struct(*corrections.columns)
+    latest = stored(corrections.groupBy("trip_id").agg(F.max_by(record, "revision").alias("r")).select("r.*"), "corrections")
+    ids = C.bounded_broadcast(latest.select("trip_id"))
+    new = C.with_date_parts(conform(latest.where("NOT withdrawn").drop("revision", "withdrawn"), TRIPS_SCHEMA, keep_others=True))
+    trips = read_bronze(spark, f"{bronze_root}/trips")
+
+    # One value per calendar day, so the list is short; a null stands for trips without a pickup time.
+    date = F.make_date("year", "month", "day")
+    found = trips.join(ids, "trip_id", "left_semi").select(date.alias("day")).union(new.select(date))
+    found = found.union(spark.table(silver_table).join(ids, "trip_id", "left_semi").select("pickup_date"))
+    days = {row["day"] for row in found.distinct().collect()}
+    touched = date.isin([d for d in days if d]) | (date.isNull() if None in days else F.lit(False))
+
+    content = trips.where(touched).join(ids, "trip_id", "left_anti").unionByName(new, allowMissingColumns=True)
+    content = stored(content, "corrected_days")
+    filled = {row["day"] for row in content.select(date.alias("day")).distinct().collect()}
+    load_trip_days(spark, content, bronze_root, silver_table, sorted(d for d in days - filled if d))
+
+
 def bronze_day_slice(spark: SparkSession, bronze_trips: str,
                      start: dt.date = dt.date(2024, 3, 1), end: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
     """Bronze rows with pickup date in [start, end), listing only the folders of these days.
@@ -357,6 +408,7 @@ __all__ = [
     "mart_reconciliation",
     "BronzeResult",
     "LayerConfig",
+    "apply_corrections",
     "bronze_day_slice",
     "build_bronze",
     "build_gold",
@@ -366,6 +418,7 @@ __all__ = [
     "load_trip_days",
     "read_mart",
     "read_silver",
+    "refresh_dashboard",
     "silver_date_slice",
     "store_summary",
     "table_counts",
