@@ -141,6 +141,12 @@ def test_compaction_keeps_rows_and_shrinks_files(spark, odd):
         before = glob.glob(os.path.join(root, "small", rel, "*.parquet"))
         after = glob.glob(os.path.join(day_dir, "*.parquet"))
         assert len(after) == 1 <= len(before)
+    # A table over the store turns to the compacted files at once, with all its rows.
+    spark.sql(f"CREATE TABLE compacted USING parquet LOCATION '{root}/small'")
+    MT.swap_table_location(spark, "compacted", f"{root}/compact")
+    spark.catalog.recoverPartitions("compacted")
+    assert spark.table("compacted").count() == out.count()
+    assert all(f"{root}/compact/" in f for f in spark.table("compacted").inputFiles())
 
 
 def test_recompression_skips_converted_files(spark, sf001):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
+from tests.rowcompare import duck_rows
 from tripstack import jobs
 from tripstack.functions import format_grouped, round_half_even_2
 from tripstack.sources.tables import TripSchemaError, validate_trip_schema
@@ -94,3 +95,26 @@ def test_word_count_equals_brute_force(spark, sf001):
     )
     got = {r.word: r["count"] for r in jobs.word_count(spark, sf001).collect()}
     assert got == dict(expected)
+
+
+def test_preview_shows_landed_rows_with_their_dates(spark, sf001):
+    rows = jobs.ingest_preview(spark, sf001).collect()
+    stored = {r.trip_id: r for r in jobs.trips_of(spark, sf001).collect()}
+    assert len(rows) == 10
+    for r in rows:
+        time = r.tpep_pickup_datetime
+        assert (r.year, r.month, r.day) == ((time.year, time.month, time.day) if time else (None, None, None))
+        assert r.fare_amount == stored[r.trip_id].fare_amount
+
+
+def test_approximate_feed_latency_is_near_the_exact_one(spark, sf01):
+    _, exact = duck_rows(sf01, """
+        SELECT vendor_id, list_sort(list((epoch_us(received_at) - epoch_us(sent_at)) / 1e6)) FROM trip_feed GROUP BY vendor_id
+    """)
+    got = {r[0]: r[2:] for r in jobs.approx_feed_latency(spark, sf01).collect()}
+    assert got.keys() == {vendor for vendor, _ in exact}
+    for vendor, delays in exact:
+        for value, share in zip(got[vendor], (0.5, 0.99)):
+            at = share * len(delays)
+            low, high = delays[max(0, int(at - 0.01 * len(delays)) - 2)], delays[min(len(delays) - 1, int(at + 0.01 * len(delays)) + 2)]
+            assert low <= value <= high

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstack.schemas import BRONZE_SCHEMA, DATE_PART_COLUMNS, ZONES_SCHEMA
+from tripstack.schemas import DATE_PART_COLUMNS, ZONES_SCHEMA
 from tripstack.sources import read_bronze, read_trip_files, read_zone_csv
 
 # Marker in a file name that says the file was already rewritten.
@@ -58,16 +58,10 @@ def compact_bronze_days(spark: SparkSession, bronze_trips: str, target_dir: str,
     twice or misses one.  Rows and partition values are unchanged.
     """
     store = read_bronze(spark, bronze_trips)
-    # Per stored day: its bytes and files, from Parquet file metadata (one row
-    # per day, bounded by the calendar), reused for sizing and the join.
-    files = (
-        spark.read.schema(BRONZE_SCHEMA).parquet(bronze_trips)
-        .select(*DATE_PART_COLUMNS, F.col("_metadata.file_path").alias("f"),
-                F.col("_metadata.file_size").alias("size"))
-        .groupBy(*DATE_PART_COLUMNS, "f").agg(F.max("size").alias("size"))
-    )
-    per_day = files.groupBy(*DATE_PART_COLUMNS).agg(
-        F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files")
+    # One row per file, from the listing alone: neither rows nor file contents are read.
+    files = spark.read.format("binaryFile").option("basePath", bronze_trips).load(bronze_trips)
+    per_day = files.groupBy(*[F.col(c).cast("int").alias(c) for c in DATE_PART_COLUMNS]).agg(
+        F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files")
     ).cache()
     # A day never ends with more files than it had, and a small day gets one.
     wanted = F.ceil(F.col("bytes") / F.lit(float(target_file_bytes)))
