@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tripstack import jobs
 from tripstack.operators import cleaning as C
 from tripstack.plans import layers as L
 from tripstack.sources import read_bronze, read_trips, read_zones
@@ -67,9 +68,13 @@ def test_reload_empties_a_day_without_clean_trips(spark, sf001, drifted):
     assert daily == sum(after.values())
 
 
-def _run(root: str, sf001: str, *more: str) -> str:
-    command = [sys.executable, "-m", "tripstack", "layer-refresh", "--trips", f"{sf001}/trips.parquet", "--zones", f"{sf001}/taxi_zones.parquet"]
-    command += ["--bronze-root", f"{root}/bronze", "--silver-location", f"{root}/silver.db", "--gold-location", f"{root}/gold.db", *more]
+def _refresh(root: str, sf001: str, *more: str) -> str:
+    inputs = ["--trips", f"{sf001}/trips.parquet", "--zones", f"{sf001}/taxi_zones.parquet", "--bronze-root", f"{root}/bronze"]
+    return _run(root, "layer-refresh", *inputs, "--silver-location", f"{root}/silver.db", *more)
+
+
+def _run(root: str, *arguments: str) -> str:
+    command = [sys.executable, "-m", "tripstack", *arguments, "--gold-location", f"{root}/gold.db"]
     options = f"--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=4 --conf spark.sql.warehouse.dir={root}/warehouse pyspark-shell"
     env = os.environ | {"PYSPARK_SUBMIT_ARGS": options, "PYTHONPATH": ROOT}
     done = subprocess.run(command, cwd=root, env=env, capture_output=True, text=True, timeout=300)
@@ -79,11 +84,21 @@ def _run(root: str, sf001: str, *more: str) -> str:
 
 def test_layers_rerun_in_separate_processes(sf001):
     root = tempfile.mkdtemp(prefix="tripstack-processes-")
-    first = _run(root, sf001)
+    first = _refresh(root, sf001)
     assert first.count("|") > 20
     os.makedirs(f"{root}/gold.db/hourly_demand/_temporary/0", exist_ok=True)  # what a killed write leaves
     for start in ("bronze", "gold"):
-        assert _run(root, sf001, "--start-at", start) == first
+        assert _refresh(root, sf001, "--start-at", start) == first
+    panels = _run(root, "refresh-dashboard")
+    assert panels.count("demand_curve") == 24 and panels.count("top_revenue_zones") == 10
+    assert _run(root, "refresh-dashboard") == panels
+
+
+def test_dashboard_of_marts_without_trips_is_empty(spark, sf001):
+    root = tempfile.mkdtemp(prefix="tripstack-no-trips-")
+    read_trips(spark, f"{sf001}/trips.parquet").withColumn("fare_amount", F.lit(-1.0)).write.parquet(f"{root}/trips.parquet")
+    spark.read.parquet(f"{sf001}/taxi_zones.parquet").write.parquet(f"{root}/taxi_zones.parquet")
+    assert jobs.dashboard_from_stored_marts(spark, root).collect() == []
 
 
 def test_corrections_reach_both_stores_and_no_other_day(spark, sf001):

@@ -1,4 +1,4 @@
-"""Command line: run the layer jobs.
+"""Command line: run the layer jobs and refresh the dashboard.
 
     python -m tripstack layer-refresh --trips PATH --zones PATH --bronze-root PATH \\
         --silver-db silver --gold-db gold [--silver-location PATH] [--gold-location PATH] \\
@@ -7,6 +7,10 @@
 Runs bronze, silver and gold in order (or resumes from a later layer) in the
 current Spark session, as started by ``spark-submit``, and prints one row
 count per written table.
+
+    python -m tripstack refresh-dashboard --gold-db gold [--gold-location PATH]
+
+Replaces the dashboard table by what the stored marts say, and prints it.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tripstack.plans.layers import LAYERS, LayerConfig, layer_refresh
+from tripstack.plans.layers import LAYERS, LayerConfig, layer_refresh, refresh_dashboard
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,9 +34,16 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--silver-location", default=None)
     refresh.add_argument("--gold-location", default=None)
     refresh.add_argument("--start-at", choices=LAYERS, default="bronze")
+    dashboard = sub.add_parser("refresh-dashboard", help="replace the dashboard table from stored marts")
+    dashboard.add_argument("--gold-db", default="gold")
+    dashboard.add_argument("--gold-location", default=None)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("tripstack-layer-refresh").getOrCreate()
+    spark = SparkSession.builder.appName(f"tripstack-{args.command}").getOrCreate()
+    if args.command == "refresh-dashboard":
+        panels = refresh_dashboard(spark, args.gold_db, args.gold_location)
+        panels.orderBy("panel", "position").show(100, truncate=False)
+        return
     cfg = LayerConfig(args.bronze_root, args.silver_db, args.gold_db, args.silver_location, args.gold_location)
     layer_refresh(spark, args.trips, args.zones, cfg, start_at=args.start_at).show(truncate=False)
 

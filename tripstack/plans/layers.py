@@ -28,7 +28,7 @@ from tripstack.functions import cents as cents_col
 from tripstack.operators import cleaning as C
 from tripstack.operators import marts as M
 from tripstack.operators import reports as R
-from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS, TRIPS_SCHEMA
+from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, TRIPS_SCHEMA
 from tripstack.session import stored
 from tripstack.sources import read_bronze, read_trip_files, read_zones
 from tripstack.sources.tables import conform
@@ -135,7 +135,18 @@ def attach_tables(spark: SparkSession, database: str, location: str | None, part
     for table, partition_col in partition_cols.items():
         name = f"`{database}`.`{table}`"
         if not spark.catalog.tableExists(name):
-            _register(spark, name, spark.read.parquet(_table_path(spark, name)).schema, partition_col)
+            _register(spark, name, _stored_schema(spark, name, table), partition_col)
+
+
+def _stored_schema(spark: SparkSession, name: str, table: str) -> T.StructType:
+    """Schema of a table's files; a partitioned table without rows has no files, but is one of silver."""
+    try:
+        return spark.read.parquet(_table_path(spark, name)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    silver = spark.createDataFrame([], SILVER_SCHEMA)
+    return {SILVER_TRIPS: silver, SILVER_ZONE_HOUR: M.zone_hour_fare_rank(silver), SILVER_DAILY: M.daily_borough_trips(silver)}[table].schema
 
 
 def build_silver(spark: SparkSession, bronze_trips: str, bronze_zones: str, database: str,
