@@ -9,12 +9,13 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from tripstack.llm import byte_bpe, jobs, pretokens
+from tripstack.llm import byte_bpe, jobs, pretokens, substring_dedup
 from tripstack.llm.decontaminate import find_benchmark_text
 from tripstack.llm.line_dedup import CuckooFilter, LineIndex
 from tripstack.llm.simhash import near_duplicate_groups
@@ -82,6 +83,16 @@ def test_repeated_passages(docs, rows, nothing):
     assert drop_repeated_passages(nothing).count() == 0
 
 
+def test_repeats_within_blocks_are_dealt_over_all_shards():
+    shards, window, cell_bits, shard_bits = set(), 20, 14, 2
+    for block in range(8):
+        docs = pa.table({"id": [block], "text": ["again and " * 100], "block": pa.array([block], pa.int32())})
+        flags = substring_dedup._merge_sketches(substring_dedup._sketch(window, cell_bits, shard_bits)(docs))
+        found = substring_dedup._suspects(window, cell_bits, shard_bits)(docs, flags).to_pylist()
+        shards |= {(x["shard"], x["block"]) for x in found if x["local"]}
+    assert shards == {(block % 4, block) for block in range(8)}
+
+
 def _without_shared_lines(rows):
     held = defaultdict(set)
     for i, text in rows:

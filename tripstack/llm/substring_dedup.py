@@ -190,7 +190,8 @@ def _suspects(window: int, cell_bits: int, shard_bits: int):
         again[1:] = (low[1:] == low[:-1]) & (high[1:] == high[:-1])
         block = docs["block"][0].as_py()
         ids = docs["id"].fill_null(-(1 << 63)).to_numpy()
-        rows = [(0, block, b"", b"", b"", b"", scan.to_planes(np.sort(at[again]), "<u4"))]
+        # Local positions only pass through to their own block, so they are dealt evenly over the shards.
+        rows = [(block % (1 << shard_bits), block, b"", b"", b"", b"", scan.to_planes(np.sort(at[again]), "<u4"))]
         at, low, high, row = (x[~again] for x in (at, low, high, row))
         edges = _shard_edges(low >> np.uint64(64 - cell_bits), cell_bits, shard_bits)
         for k in np.flatnonzero(np.diff(edges)):
