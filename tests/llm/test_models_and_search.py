@@ -6,13 +6,14 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripstack.llm import jobs
 from tripstack.llm.line_quality import fit_line_quality, quality_score
 from tripstack.llm.personal_data import describe, find_personal_data
-from tripstack.llm.top_k import quantised, top_k
+from tripstack.llm.top_k import BitSlicedIndex, quantised, top_k
 from tripstack.llm.url_filter import judge_urls
 
 
@@ -106,6 +107,16 @@ def test_top_k_is_exact(spark):
     assert set(map(tuple, got)) == want and len(got) == len(want)
 
 
+@pytest.mark.parametrize("most", [0, 31, 32, 503, 504, 510, 511, 512, 1008, 1022, -512, -513, -528, -529])
+def test_slices_hold_any_largest_component(most):
+    rows = np.random.default_rng(1).integers(-abs(most) // 2, abs(most) // 2 + 1, (300, 8))
+    rows[7, 3] = most
+    ids, scores = BitSlicedIndex(np.arange(300), rows).top(7, rows[7], 10)
+    want = rows @ rows[7]
+    best = [i for i in np.lexsort((np.arange(300), -want)) if i != 7][:10]
+    assert ids.tolist() == best and scores.tolist() == want[best].tolist()
+
+
 def test_pipeline_keeps_columns_and_round_trips(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

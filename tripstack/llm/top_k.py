@@ -55,18 +55,21 @@ class BitSlicedIndex:
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.rows = ids[order], rows[order]
-        most = int(np.abs(self.rows).max(initial=0)) + 1
-        self.shift = max(0, most.bit_length() - SLICE_BITS + 1)
         self.half = 1 << (SLICE_BITS - 1)
-        coarse = (self.rows + (1 << self.shift >> 1)) >> self.shift
+        low, high, self.shift = int(self.rows.min(initial=0)), int(self.rows.max(initial=0)), 0
+        while not -self.half <= self._rounded(low) <= self._rounded(high) < self.half:
+            self.shift += 1
+        coarse = self._rounded(self.rows)
         self.lost = math.ceil(np.sqrt((((self.rows - (coarse << self.shift)).astype(float)) ** 2).sum(axis=1)).max(initial=0))
-        levels = np.clip(coarse + self.half, 0, 2 * self.half - 1).T
-        assert (levels - self.half == coarse.T).all()
         padded = np.zeros((rows.shape[1], -(-len(ids) // 64) * 64), np.uint8)
-        padded[:, : len(ids)] = levels
+        padded[:, : len(ids)] = (coarse + self.half).T
         self.slices = np.stack([np.packbits(padded >> b & 1, axis=1, bitorder="little").view(np.uint64) for b in range(SLICE_BITS)], axis=1)
         self.everyone = np.packbits(np.arange(padded.shape[1]) < len(ids), bitorder="little").view(np.uint64)
 
+    def _rounded(self, components):
+        """Components in units of the lowest slice."""
+        return (components + (1 << self.shift >> 1)) >> self.shift
+
     def _coarse_scores(self, query: np.ndarray) -> list[np.ndarray]:
         """Slices of the coarse score of all rows, lowest first, up to a constant that makes it positive.
 
