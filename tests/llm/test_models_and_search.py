@@ -107,6 +107,15 @@ def test_top_k_is_exact(spark):
     assert set(map(tuple, got)) == want and len(got) == len(want)
 
 
+def test_top_k_with_null_ids(spark):
+    rows = [(None, [3.0, 0.0]), (None, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0])]
+    table = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    unit = 1024 * 1024
+    got = top_k(table, table.filter("id = 1 or id is null and vector[0] = 1024"), k=3, block_rows=2).collect()
+    want = {(1, 1, None, 3 * unit), (1, 2, 2, 2 * unit), (1, 3, None, unit), (None, 1, 2, 2 * unit), (None, 2, 1, unit)}
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
 @pytest.mark.parametrize("most", [0, 31, 32, 503, 504, 510, 511, 512, 1008, 1022, -512, -513, -528, -529])
 def test_slices_hold_any_largest_component(most):
     rows = np.random.default_rng(1).integers(-abs(most) // 2, abs(most) // 2 + 1, (300, 8))

@@ -25,6 +25,7 @@ QUERY_CHUNK = 128
 
 _VECTORS = "id long, vector array<long>"
 _HITS = "query_id long, vec_id long, score long"
+_NO_ID = -(1 << 63)
 
 
 def quantised(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -142,19 +143,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int =
 
     Both sides are tables of :func:`quantised`.  A query never finds the vectors of its
     own id, finds all others if they are fewer than k, and takes the smaller id of equal
-    scores.  A shorter vector counts as ending in zeros.  Each block of vectors is indexed
-    where it meets a chunk of queries, and gives k rows per query at most.
+    scores.  A null id counts as one id, smaller than all others.  A shorter vector counts
+    as ending in zeros.  Each block of vectors is indexed where it meets a chunk of queries,
+    and gives k rows per query at most.
     """
+    vectors, queries = (x.withColumn("id", F.coalesce("id", F.lit(_NO_ID))) for x in (vectors, queries))
     n_rows, n_queries = vectors.count(), queries.count()
     blocks, chunks = max(1, math.ceil(n_rows / block_rows)), max(1, math.ceil(n_queries / QUERY_CHUNK))
     pair = F.col("chunk") * blocks + F.col("block")
-    left = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    left = vectors.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     right = queries.withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(chunks))).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     left, right = (x.select(pair.alias("pair"), "id", "vector") for x in (left, right))
     hits = left.groupBy("pair").cogroup(right.groupBy("pair")).applyInArrow(_search(k), _HITS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    query_id, vec_id = (F.nullif(F.col(x), F.lit(_NO_ID)).alias(x) for x in ("query_id", "vec_id"))
+    return ranked.select(query_id, "rank", vec_id, "score")
 
 
 def _search(k: int):
