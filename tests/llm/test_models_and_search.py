@@ -14,7 +14,7 @@ from tripstack.llm import jobs
 from tripstack.llm.line_quality import fit_line_quality, quality_score
 from tripstack.llm.personal_data import describe, find_personal_data
 from tripstack.llm.top_k import BitSlicedIndex, quantised, top_k
-from tripstack.llm.url_filter import judge_urls
+from tripstack.llm.url_filter import held_out_verdicts, judge_urls
 
 
 def test_quality_on_held_out_documents(spark, sf01):
@@ -89,6 +89,19 @@ def test_url_rules_and_verdicts(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), jobs.URL_RULES).count() == 0
 
 
+def test_url_trees_learn_from_the_address_and_not_from_its_own_label(spark):
+    # Made-up addresses: of the .com pages only long ones under /de/ have a rule, which blocks them.
+    long, r = "buy-cheap-pills-now-", random.Random(4)
+    urls = [f"http://{long}{r.randrange(99)}.example.com/de/{i}" for i in range(300)]
+    urls += [f"http://s{r.randrange(99)}.example.org/fr/{i}" for i in range(300)]
+    urls += [f"http://{long * (i % 2)}s{r.randrange(99)}.example.{'com' if i % 4 < 2 else 'org'}/en/{i}" for i in range(1200)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {x.page_id: x.verdict for x in judge_urls(pages, jobs.URL_RULES).collect()}
+    assert sum(got[i] == ("block" if long in url else "allow") for i, url in enumerate(urls)) > 0.98 * len(urls)
+    held = held_out_verdicts(pages, jobs.URL_RULES).collect()
+    assert sum(x["count"] for x in held) > 60 and all(x.judged == x.learned for x in held)
+
+
 def test_top_k_is_exact(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(0, 0.125, (3000, 24))

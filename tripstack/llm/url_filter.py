@@ -2,7 +2,10 @@
 
 A rule is a host with its subdomains and the start of a path; the longest rule that fits
 decides.  The addresses that rules decide are the labelled examples for gradient-boosted
-trees on lexical features, which judge all others.
+trees on lexical features and on how often a host or path suffix is blocked, which judge
+all others.  A page's own label never counts in the suffix shares it is trained with.
+Rules choose pages by host, so what they say of a few pages of a host suffix does not
+hold for the rest: its share counts only where rules decide most of its pages.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 TRAINING_URLS = 20_000
 #: Host and path suffixes are counted in so many groups, by hash.
 SUFFIX_GROUPS = 1024
+#: One labelled address in so many is held out from training, by hash, to measure on.
+HELD_OUT = 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*+)([^?#]*+)"
 _LEXICAL = ("length", "host_depth", "path_depth", "digit_ratio", "hyphens", "parameters", "entropy")
@@ -64,39 +69,68 @@ def _lexical(url: Column) -> list[Column]:
     return [column.cast("double").alias(name) for column, name in zip(columns, _LEXICAL)]
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """``host``, ``path``, ``rule`` and ``verdict`` of every page.
+def _suffix_share(urls: DataFrame, name: str, mean: float) -> DataFrame:
+    """The addresses with the share of blocked ones among the training addresses of the same suffix.
 
-    ``rules`` maps rules such as ``example.net/en/`` to ``allow`` or ``block``.  A null
-    address, or one without ``://``, has an empty host and path and fits no rule.  All
-    labelled addresses count in the suffix statistics; of more than ``TRAINING_URLS``,
-    those with the smallest hashes train the trees.  If the rules never block or never
-    allow anything, the trees have nothing to tell apart and the rest is allowed.
+    Training addresses are in two halves, and each takes its share from the other half.
     """
+    counts = [F.count_if(F.col("half") == half).alias(f"n{half}") for half in (0, 1)]
+    blocked = [F.count_if((F.col("half") == half) & (F.col("judged") == "block")).alias(f"blocked{half}") for half in (0, 1)]
+    groups = urls.groupBy(name).agg(*counts, *blocked, F.count("judged").alias("n_judged"), F.count("*").alias("n_pages"))
+    if name == "host_suffix":
+        groups = groups.filter("2 * n_judged >= n_pages")
+
+    def seen(count: str) -> Column:
+        return F.when(F.col("half") == 0, F.col(f"{count}1")).when(F.col("half") == 1, F.col(f"{count}0")).otherwise(F.col(f"{count}0") + F.col(f"{count}1"))
+
+    joined = urls.join(F.broadcast(groups), name, "left")
+    share = F.coalesce((seen("blocked") + mean) / (seen("n") + 1), F.lit(mean))
+    return joined.select(*urls.columns, share.alias(f"{name}_share"))
+
+
+def _learned(pages: DataFrame, rules: dict[str, str], id_col: str, url_col: str) -> DataFrame:
+    """Every page with what its rule says (``judged``), what the trees say (``learned``) and ``held_out``."""
     url = F.coalesce(F.col(url_col), F.lit(""))
     urls = pages.select(F.col(id_col), url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     urls = urls.withColumns({"rule": _longest(rules, lambda x: x), "judged": _longest(rules, rules.get)})
     groups = {
         "host_suffix": F.regexp_extract("host", r"([^.]*)$", 1),
-        "path_suffix": F.regexp_extract("path", r"([^/.]*)[/]?$", 1),
+        "path_suffix": F.regexp_extract("path", r"\.([^/.]*)/?$", 1),
     }
     urls = urls.withColumns({name: F.pmod(F.xxhash64(suffix), F.lit(SUFFIX_GROUPS)) for name, suffix in groups.items()})
+    part = F.pmod(F.xxhash64("url", F.lit(1)), F.lit(2 * HELD_OUT))
+    urls = urls.withColumn("held_out", F.col("judged").isNotNull() & (part < 2))
+    urls = urls.withColumn("half", F.when(F.col("judged").isNotNull() & (part >= 2), part % 2))
 
     blocked = (F.col("judged") == "block").cast("double")
-    labelled = urls.filter("judged is not null")
-    mean = labelled.agg(F.avg(blocked)).first()[0]
-    result = [id_col, "host", "path", "rule"]
+    mean = urls.filter("half is not null").agg(F.avg(blocked)).first()[0]
     if mean in (None, 0.0, 1.0):
-        return urls.select(*result, F.coalesce("judged", F.lit("allow")).alias("verdict"))
+        return urls.withColumn("learned", F.lit("allow"))
     for name in groups:
-        shares = labelled.groupBy(name).agg(((F.sum(blocked) + mean) / (F.count("*") + 1)).alias(f"{name}_share"))
-        urls = urls.join(F.broadcast(shares), name, "left").fillna({f"{name}_share": mean})
+        urls = _suffix_share(urls, name, mean)
 
     inputs = [*_LEXICAL, *(f"{name}_share" for name in groups)]
     features = VectorAssembler(inputCols=inputs, outputCol="features")
-    sample = urls.filter("judged is not null").orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)
+    sample = urls.filter("half is not null").orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)
     sample = features.transform(sample.select("*", *_lexical(F.col("url")))).select("features", blocked.alias("label"))
     model = GBTClassifier(maxIter=12, maxDepth=4, maxBins=32, seed=1).fit(sample)
     scored = model.transform(features.transform(urls.select("*", *_lexical(F.col("url")))))
-    learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
-    return scored.select(*result, F.coalesce("judged", learned).alias("verdict"))
+    return scored.withColumn("learned", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+    """``host``, ``path``, ``rule`` and ``verdict`` of every page.
+
+    ``rules`` maps rules such as ``example.net/en/`` to ``allow`` or ``block``.  A null
+    address, or one without ``://``, has an empty host and path and fits no rule.  All
+    labelled addresses that are not held out count in the suffix statistics; of more than
+    ``TRAINING_URLS``, those with the smallest hashes train the trees.  If these labels are
+    all the same, the trees have nothing to tell apart and the rest is allowed.
+    """
+    learned = _learned(pages, rules, id_col, url_col)
+    return learned.select(id_col, "host", "path", "rule", F.coalesce("judged", "learned").alias("verdict"))
+
+
+def held_out_verdicts(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+    """Number of held-out labelled pages by what their rule says (``judged``) and what the trees say (``learned``)."""
+    return _learned(pages, rules, id_col, url_col).filter("held_out").groupBy("judged", "learned").count()
