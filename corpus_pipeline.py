@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.llm import byte_bpe, jobs
-from tripstack.llm.decontaminate import find_benchmark_text, is_contaminated
+from tripstack.llm.decontaminate import is_contaminated, with_benchmark_text
 from tripstack.llm.line_dedup import LineIndex
 from tripstack.llm.line_quality import quality_score
 from tripstack.llm.simhash import near_duplicate_groups
@@ -41,8 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark text."""
-    found = find_benchmark_text(F.col("text"), spark.read.parquet(table_path(data_dir, "benchmark")))
-    marked = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
+    marked = with_benchmark_text(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
     return marked.filter(~is_contaminated(F.col("found.n_words"), F.col("found.n_hit"))).select("doc.*")
 
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tripstack.llm import byte_bpe, jobs, pretokens, substring_dedup
-from tripstack.llm.decontaminate import find_benchmark_text
+from tripstack.llm.decontaminate import find_benchmark_text, with_benchmark_text
 from tripstack.llm.line_dedup import CuckooFilter, LineIndex
 from tripstack.llm.simhash import near_duplicate_groups
 from tripstack.llm.substring_dedup import drop_repeated_passages
@@ -155,6 +155,9 @@ def test_benchmark_passages(spark, docs, rows):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = docs.select("doc_id", find_benchmark_text(F.col("text"), benchmark).alias("x")).collect()
     assert {r.doc_id: tuple(r.x) for r in got} == want and sum(x[1] for x in want.values()) > 60
+    for block_bytes in (100, 1 << 20):
+        got = with_benchmark_text(docs, benchmark, block_bytes=block_bytes).collect()
+        assert {r.doc.doc_id: tuple(r.found) for r in got} == want and len(got) == len(rows)
 
 
 def _fingerprint(text: str | None) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.llm.byte_bpe import encode_documents, read_ranks
-from tripstack.llm.decontaminate import find_benchmark_text, is_contaminated
+from tripstack.llm.decontaminate import is_contaminated, with_benchmark_text
 from tripstack.llm.line_dedup import LineIndex
 from tripstack.llm.line_quality import LineField, fit_line_quality, quality_score
 from tripstack.llm.personal_data import BASE_KINDS, KINDS, describe, find_personal_data
@@ -77,10 +77,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document inside benchmark passages, the items they come from, and the verdict."""
-    docs = _table(spark, data_dir, "documents")
-    found = docs.select("doc_id", find_benchmark_text(F.col("text"), _table(spark, data_dir, "benchmark")).alias("found"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_benchmark_text(docs, _table(spark, data_dir, "benchmark"))
     return found.select(
-        "doc_id",
+        "doc.doc_id",
         "found.n_words",
         "found.n_hit",
         F.size("found.items").cast("long").alias("n_items"),
