@@ -105,7 +105,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind of what is certain, and the places of all."""
     spans = find_personal_data(_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda x: x["base"])
-    counts = [F.size(F.filter("spans", lambda x, k=KINDS.index(kind): x["base"] & (x["kind"] == k))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    found = F.transform(base, lambda x: x["kind"])
+    counts = [(F.size(found) - F.size(F.array_remove(found, KINDS.index(kind)))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     return spans.select("doc_id", *counts, F.sha2(describe(base), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
 
 
