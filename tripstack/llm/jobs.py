@@ -21,11 +21,13 @@ from tripstack.llm.personal_data import BASE_KINDS, KINDS, describe, find_person
 from tripstack.llm.simhash import near_duplicate_groups
 from tripstack.llm.substring_dedup import drop_repeated_passages
 from tripstack.llm.token_counts import count_tokens
+from tripstack.llm.token_files import read_token_files, write_token_files
 from tripstack.llm.top_k import quantised, top_k
 from tripstack.llm.url_filter import judge_urls
-from tripstack.session import table_path
+from tripstack.session import new_run_dir, table_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 #: Documents with a lower quality score are bad.
 MIN_QUALITY = 0.3
 #: One document in so many is held out from training, by a checksum of its id.
@@ -131,3 +133,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the largest inner product for every hundredth vector."""
     vectors = quantised(_table(spark, data_dir, "embeddings"))
     return top_k(vectors, vectors.filter(F.col("id") % QUERY_EVERY == 0))
+
+
+def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, size and checksum of each document in a corpus that was packed into token files."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = f"{new_run_dir(spark, 'token_files')}/tokens"
+    write_token_files(_table(spark, data_dir, "documents"), path, tokenizer)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
