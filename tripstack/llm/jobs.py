@@ -17,6 +17,7 @@ from tripstack.llm.byte_bpe import encode_documents, read_ranks
 from tripstack.llm.decontaminate import is_contaminated, with_benchmark_text
 from tripstack.llm.line_dedup import LineIndex
 from tripstack.llm.line_quality import LineField, fit_line_quality, quality_score
+from tripstack.llm.periodic_runs import find_runs
 from tripstack.llm.personal_data import BASE_KINDS, KINDS, describe, find_personal_data
 from tripstack.llm.simhash import near_duplicate_groups
 from tripstack.llm.substring_dedup import drop_repeated_passages
@@ -142,3 +143,24 @@ def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     path = f"{new_run_dir(spark, 'token_files')}/tokens"
     write_token_files(_table(spark, data_dir, "documents"), path, tokenizer)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How often and how strongly each document repeats itself, and a digest of its text without repeats.
+
+    The strongest run has the most periods; of equal ones, the first counts, then the one with
+    the shortest period.  A document without runs has nulls for it.
+    """
+    found = docs.select("doc_id", find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    best = F.array_max(F.transform("runs", lambda x: F.struct((x["length"] / x["period"]).alias("periods"), (-x["start"]).alias("s"), (-x["period"]).alias("p"), x["length"].alias("length"))))
+    listed = F.transform("runs", lambda x: F.concat_ws(",", *(x[k].cast("string") for k in ("start", "length", "period"))))
+    return found.select("doc_id", "runs", "collapsed", best.alias("best"), listed.alias("listed")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.s")).alias("start"),
+        "best.length",
+        (-F.col("best.p")).alias("period"),
+        F.floor(1000 * F.col("best.length") / -F.col("best.p")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("listed", lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
