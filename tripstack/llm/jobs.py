@@ -19,6 +19,7 @@ from tripstack.llm.line_dedup import LineIndex
 from tripstack.llm.line_quality import LineField, fit_line_quality, quality_score
 from tripstack.llm.periodic_runs import find_runs
 from tripstack.llm.personal_data import BASE_KINDS, KINDS, describe, find_personal_data
+from tripstack.llm.ranked_search import search
 from tripstack.llm.simhash import near_duplicate_groups
 from tripstack.llm.substring_dedup import drop_repeated_passages
 from tripstack.llm.token_counts import count_tokens
@@ -145,6 +146,11 @@ def packed_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def repetition_report(docs: DataFrame) -> DataFrame:
     """How often and how strongly each document repeats itself, and a digest of its text without repeats.
 
