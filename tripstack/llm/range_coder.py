@@ -49,9 +49,10 @@ class _Mixer:
     def __init__(self, lanes: int, alphabet: int):
         lane = np.arange(lanes)
         self.alphabet, self.seen, self.due = alphabet, 0, 0
-        self.cells, self.records, self.slots = lane * alphabet, lane * _RECORDS, lane * _SLOTS
-        self.first, self.second = np.zeros(lanes * _RECORDS, np.int32), np.zeros(lanes * _RECORDS, np.int32)
-        self.at_first = self.at_second = self.records
+        self.cells, self.slots = lane * alphabet, lane * _SLOTS
+        # The id that followed a context last, and in three bits how far to trust it; order 1, then order 2.
+        self.records, self.table = np.arange(2 * lanes).reshape(2, lanes) * _RECORDS, np.zeros(2 * lanes * _RECORDS, np.int32)
+        self.at = self.records.copy()
         self.last = np.zeros(lanes, np.int64)
         self.counts = np.zeros(lanes * alphabet, np.int64)
         # Of every id that has a part of its own: where it begins and how long it is, in slots.
@@ -82,9 +83,10 @@ class _Mixer:
 
     def predict(self) -> None:
         """Look up what both contexts expect, and how much of the range they get."""
-        self.by_first, self.by_second = self.first[self.at_first], self.second[self.at_second]
-        self.guess_1, self.guess_2 = self.by_first >> 3, self.by_second >> 3
-        trust = (self.by_second & 7) << 3 | (self.by_first & 7)
+        self.found = self.table[self.at]
+        self.guess, self.trust = self.found >> 3, self.found & 7
+        self.guess_1, self.guess_2 = self.guess
+        trust = self.trust[1] << 3 | self.trust[0]
         self.above, self.both, self.rest = _SECOND[trust], _BOTH[trust], _REST[trust]
 
     def _by_count(self, ids: np.ndarray, lanes=slice(None)) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +122,10 @@ class _Mixer:
 
     def learn(self, ids: np.ndarray) -> None:
         """Take note of each block's next id."""
-        fresh = ids << 3 | 1
-        for table, at, record, guess in ((self.first, self.at_first, self.by_first, self.guess_1), (self.second, self.at_second, self.by_second, self.guess_2)):
-            trust = record & 7
-            table[at] = np.where(guess == ids, record + (trust < 7), np.where(trust > 1, record - (trust + 1 >> 1), fresh))
-        self.at_first = self.records + (ids & _RECORDS - 1)
-        self.at_second = self.records + ((self.last * 40503 + ids * 30011 >> 4) & _RECORDS - 1)
+        missed = np.where(self.trust > 1, self.found - (self.trust + 1 >> 1), ids << 3 | 1)
+        self.table[self.at] = np.where(self.guess == ids, self.found + (self.trust < 7), missed)
+        np.add(self.records[0], ids & _RECORDS - 1, out=self.at[0])
+        np.add(self.records[1], self.last * 40503 + ids * 30011 >> 4 & _RECORDS - 1, out=self.at[1])
         self.last = ids
         self.recent.append(ids)
         self.seen += 1

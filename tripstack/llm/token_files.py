@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -37,23 +37,24 @@ _WORD = re.compile(r"\s*\S+|\s+")
 _SEPARATOR = re.compile("[\x1c-\x1f]")
 
 
-class _Words(dict):
-    """Ids of words with the white space before them, worked out on first use."""
+class _Words:
+    """Encodes texts word by word and keeps the ids of each word with the white space before it."""
 
     def __init__(self, tokenizer: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return ids
-
-    def encode(self, text: str, end_id: int) -> np.ndarray:
-        words = [text] if _SEPARATOR.search(text) else _WORD.findall(text)
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, words)), (end_id,)), np.uint32)
+    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        """The ids of each text, the end id last."""
+        rows = [[x] if _SEPARATOR.search(x) else _WORD.findall(x) for x in texts]
+        if len(self.known) >= KEPT_WORDS:
+            self.known.clear()
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(rows))))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        end = np.uint32(end_id).tobytes()
+        return [np.frombuffer(b"".join([*map(self.known.__getitem__, row), end]), np.uint32) for row in rows]
 
 
 @cache
@@ -90,7 +91,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
         for batch in batches:
             at = 0
             for texts in scan.text_lists(batch["text"]):
-                new = [_words(tokenizer).encode(x, end_id) for x in texts]
+                new = _words(tokenizer).encode(texts, end_id)
                 names.append(batch["id"].slice(at, len(texts)))
                 rows, at, held = rows + new, at + len(texts), held + sum(map(len, new))
                 if held >= ROW_IDS:
