@@ -13,6 +13,7 @@ some millions of ids of whole documents:
 
 from __future__ import annotations
 
+import os
 import re
 from functools import cache
 from itertools import chain, filterfalse
@@ -29,7 +30,7 @@ from tripstack.llm import range_coder, scan
 #: Ids from which on a row is full; its last document may go beyond.
 ROW_IDS = range_coder.BLOCK_IDS * range_coder.MOST_LANES
 #: Distinct words that a task keeps the ids of; beyond it, the kept ones are forgotten.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 
 # No token reaches from a word into the white space behind it.  Python also counts the
 # separators U+001C to U+001F as white space, so texts with them are not cut.
@@ -41,6 +42,7 @@ class _Words:
     """Encodes texts word by word and keeps the ids of each word with the white space before it."""
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
