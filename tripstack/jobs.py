@@ -188,6 +188,14 @@ def zone_shift_value(spark, data_dir):
     return FL.zone_shift_value(silver_of(spark, data_dir), zones_of(spark, data_dir))
 
 
+def zone_idle_time(spark, data_dir):
+    return FL.zone_idle_time(silver_of(spark, data_dir), zones_of(spark, data_dir))
+
+
+def zone_travel_times(spark, data_dir):
+    return FL.zone_travel_times(silver_of(spark, data_dir))
+
+
 # Reports, pages and display ---------------------------------------------------------------
 
 def page_zone_performance(spark, data_dir, skip: int = 0, limit: int = 10):

@@ -1,6 +1,6 @@
-"""How the fleet is used: taxis on the road, rides that could be shared, and where to start a shift.
+"""How the fleet is used: taxis on the road, rides to share, where to start a shift, waits and drive times.
 
-All three take silver rows.  Trips are reduced to distinct moments or zone pairs before
+All of these take silver rows.  Trips are reduced to distinct moments or zone pairs before
 any window or iteration runs, so a busy route or hour never meets as raw rows in one task.
 """
 
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions import cents, instant_wall_clock, wall_clock_instant
-from tripstack.operators.cleaning import MAX_BROADCAST_ROWS
+from tripstack.operators.cleaning import MAX_BROADCAST_ROWS, bounded_broadcast
+from tripstack.operators.quantiles import exact_median, median_of_counts
 from tripstack.session import stored
 
 HOUR = 3_600_000_000  # microseconds
@@ -127,7 +128,77 @@ def zone_shift_value(silver: DataFrame, zones: DataFrame, trips: int = 10) -> Da
     )
 
 
+def zone_idle_time(silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Time from the last dropoff in a zone to each pickup there, as a median per hour of day.
+
+    A trip_id counts once.  Trips become one row per zone and moment, so a day of a zone has at
+    most as many rows as seconds, however busy it is.  Each day is walked by itself; a
+    pickup before the day's first dropoff takes the last one of the days before, found among
+    one row per zone and day.
+    """
+    trips = silver.select("trip_id", "PU_LocID", "DO_LocID", _micros("tpep_pickup_datetime").alias("start"), _micros("tpep_dropoff_datetime").alias("end"))
+    ends = F.array(
+        F.struct(F.col("PU_LocID").alias("location_id"), F.col("start").alias("at"), F.lit(1).alias("pickups")),
+        F.struct(F.col("DO_LocID").alias("location_id"), F.col("end").alias("at"), F.lit(0).alias("pickups")),
+    )
+    moments = trips.distinct().select(F.inline(ends)).groupBy("location_id", "at").agg(
+        F.sum("pickups").alias("trips"), F.max(F.when(F.col("pickups") == 0, F.col("at"))).alias("dropoff")
+    ).withColumn("day", F.floor(F.col("at") / (24 * HOUR)))
+    moments = stored(moments, "zone_moments")
+
+    earlier = Window.partitionBy("location_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("location_id", "day").agg(F.max("dropoff").alias("last")).withColumn("before", F.max("last").over(earlier))
+    so_far = Window.partitionBy("location_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    seen = moments.withColumn("dropoff", F.max("dropoff").over(so_far)).where("trips > 0").join(days.drop("last"), ["location_id", "day"])
+
+    idle = (F.col("at") - F.coalesce("dropoff", "before")) / 1_000_000
+    waits = seen.select("location_id", F.hour(F.timestamp_micros("at")).alias("pickup_hour"), idle.alias("idle"), "trips")
+    key = ["location_id", "pickup_hour"]
+    waits = waits.groupBy(*key, "idle").agg(F.sum("trips").alias("trips"))
+    counts = waits.groupBy(*key).agg(F.sum("trips").alias("trips"), F.sum(F.when(F.col("idle").isNull(), F.col("trips")).otherwise(0)).alias("without_dropoff"))
+    medians = median_of_counts(waits, key, "idle", "trips", "median_idle_seconds").drop("n")
+    names = zones.select(F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone"))
+    return counts.join(medians, key, "left").join(names, "location_id").select(*key, "zone", "trips", "without_dropoff", "median_idle_seconds")
+
+
+def zone_travel_times(silver: DataFrame) -> DataFrame:
+    """Fastest drive time between any two zones, straight or by way of others.
+
+    A direct drive takes the median time of the trips that went so.  Joining all routes with
+    all routes doubles how many drives a route may have, and ends when no route gets faster.
+    After the medians, the work depends on the number of zones alone.
+    """
+    seconds = (_micros("tpep_dropoff_datetime") - _micros("tpep_pickup_datetime")) / 1_000_000
+    trips = silver.where("PU_LocID <> DO_LocID").select(F.col("PU_LocID").alias("from_id"), F.col("DO_LocID").alias("to_id"), seconds.alias("s"))
+    direct = stored(exact_median(trips, ["from_id", "to_id"], "s", "direct_seconds").drop("n"), "direct_times")
+    best = direct.withColumnRenamed("direct_seconds", "seconds")
+    total = None
+    while True:
+        # Every improvement lowers a time or adds a route, so equal sums and counts mean that nothing changed.
+        before, total = total, best.agg(F.count(F.lit(1)), F.sum(F.col("seconds").cast("decimal(38,6)"))).first()
+        if total == before:
+            break
+        onward = bounded_broadcast(best.select(F.col("from_id").alias("via"), F.col("to_id").alias("end_id"), F.col("seconds").alias("more")))
+        longer = best.join(onward, F.col("to_id") == F.col("via")).where("from_id <> end_id")
+        longer = longer.select("from_id", F.col("end_id").alias("to_id"), (F.col("seconds") + F.col("more")).alias("seconds"))
+        best = stored(best.union(longer).groupBy("from_id", "to_id").agg(F.min("seconds").alias("seconds")), "travel_times")
+    return best.join(direct, ["from_id", "to_id"], "left").select("from_id", "to_id", "direct_seconds", "seconds")
+
+
 # Reference SQL (DuckDB, over the silver CTE).
+ZONE_IDLE_TIME_SQL = """
+WITH trip AS (
+    SELECT DISTINCT trip_id, PU_LocID, DO_LocID, pickup_hour, tpep_pickup_datetime AS pu, tpep_dropoff_datetime AS dropoff
+    FROM silver
+), wait AS (
+    SELECT p.PU_LocID, p.pickup_hour, (epoch_us(p.pu) - epoch_us(d.dropoff)) / 1e6 AS idle
+    FROM trip p ASOF LEFT JOIN trip d ON p.PU_LocID = d.DO_LocID AND p.pu >= d.dropoff
+)
+SELECT PU_LocID AS location_id, pickup_hour, Zone AS zone, count(*) AS trips, count(*) - count(idle) AS without_dropoff,
+       median(idle) AS median_idle_seconds
+FROM wait JOIN taxi_zones ON LocationID = PU_LocID GROUP BY PU_LocID, pickup_hour, Zone
+"""
+
 TAXIS_IN_USE_SQL = """
 WITH trip AS (
     SELECT DISTINCT trip_id, tpep_pickup_datetime AS pu, tpep_dropoff_datetime AS dropoff FROM silver

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tripstack.functions import cents, dollars
 
 
-def fare_totals():
-    """Aggregates shared by the marts: trips and fare cents of a group."""
+def fare_totals(rows: DataFrame):
+    """Aggregates shared by the marts: trips and fare cents of a group of trips or of :func:`daily_parts`."""
+    if "revenue_cents" in rows.columns:
+        return [F.sum("total_trips").alias("total_trips"), F.sum("revenue_cents").alias("revenue_cents")]
     return [F.count(F.lit(1)).alias("total_trips"), F.sum(cents("fare_amount")).alias("revenue_cents")]
 
 
@@ -26,7 +28,7 @@ def _avg(n="total_trips", c="revenue_cents"):
 
 def zone_totals(silver: DataFrame) -> DataFrame:
     """Trips and fare cents per (pickup_borough, pickup_zone) name pair."""
-    return silver.groupBy("pickup_borough", "pickup_zone").agg(*fare_totals())
+    return silver.groupBy("pickup_borough", "pickup_zone").agg(*fare_totals(silver))
 
 
 def zone_performance_ordered(silver: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def dropoff_zone_performance(silver: DataFrame) -> DataFrame:
     """The destination side of zone performance, per dropoff borough and zone name."""
     return (
         silver.groupBy("dropoff_borough", "dropoff_zone")
-        .agg(*fare_totals())
+        .agg(*fare_totals(silver))
         .orderBy(F.col("revenue_cents").desc(), "dropoff_borough", "dropoff_zone")
         .select(
             "dropoff_borough",
@@ -71,7 +73,7 @@ def hourly_demand(silver: DataFrame) -> DataFrame:
     """Trips and mean fare per hour of day over all dates, in hour order."""
     return (
         silver.groupBy("pickup_hour")
-        .agg(*fare_totals())
+        .agg(*fare_totals(silver))
         .orderBy("pickup_hour")
         .select("pickup_hour", "total_trips", _avg())
     )
@@ -81,7 +83,7 @@ def payment_analysis(silver: DataFrame) -> DataFrame:
     """Trips, mean fare and fare revenue per payment label, busiest first."""
     return (
         silver.groupBy("payment_method")
-        .agg(*fare_totals())
+        .agg(*fare_totals(silver))
         .orderBy(F.col("total_trips").desc(), "payment_method")
         .select(
             "payment_method",
@@ -92,6 +94,34 @@ def payment_analysis(silver: DataFrame) -> DataFrame:
     )
 
 
+MARTS = {
+    "zone_performance": (zone_performance, ["pickup_borough", "pickup_zone"]),
+    "hourly_demand": (hourly_demand, ["pickup_hour"]),
+    "payment_analysis": (payment_analysis, ["payment_method"]),
+}
+
+
+def daily_parts(silver: DataFrame) -> DataFrame:
+    """Trips and fare cents per pickup date for every group of the three marts, in one scan.
+
+    A mart is the sum of its parts, so a day that changes costs a scan of that day only.
+    There are at most as many rows as days times groups, however many trips there are.
+    """
+    keys = [key for _, own in MARTS.values() for key in own]
+    sets = [["pickup_date", *own] for _, own in MARTS.values()]
+    grouped = silver.groupingSets(sets, "pickup_date", *keys).agg(*fare_totals(silver), F.grouping_id().alias("others"))
+    # The bits of the grouping id mark, first key first, what a row is not grouped by.
+    mart = F.lit(None).cast("string")
+    for name, (_, own) in MARTS.items():
+        mart = F.when(F.col("others") == sum(1 << i for i, key in enumerate(reversed(keys)) if key not in own), F.lit(name)).otherwise(mart)
+    return grouped.select("pickup_date", mart.alias("mart"), *keys, "total_trips", "revenue_cents")
+
+
+def mart_of_parts(parts: DataFrame, name: str) -> DataFrame:
+    """One of the three marts from its daily parts."""
+    return MARTS[name][0](parts.where(F.col("mart") == name))
+
+
 def zone_hour_fare_rank(silver: DataFrame) -> DataFrame:
     """Mean fare per zone name and hour, with the hours ranked inside each zone.
 
@@ -100,7 +130,7 @@ def zone_hour_fare_rank(silver: DataFrame) -> DataFrame:
     correctly rounded double of cents over trips, so equal fractions tie.
     The window runs after aggregation, on at most zones x 24 rows.
     """
-    per_hour = silver.groupBy("pickup_zone", "pickup_hour").agg(*fare_totals())
+    per_hour = silver.groupBy("pickup_zone", "pickup_hour").agg(*fare_totals(silver))
     mean_cents = F.col("revenue_cents") / F.col("total_trips")
     w = Window.partitionBy("pickup_zone").orderBy(mean_cents.desc())
     return per_hour.select(

@@ -50,6 +50,20 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
         .groupBy(*keys, "n", F.when(F.col("_x") >= F.col("_lo"), F.col("_x")).alias("_x"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+    return _middle(counts, keys, out)
+
+
+def median_of_counts(df: DataFrame, keys: list[str], value: str, count: str, out: str = "median") -> DataFrame:
+    """Exact median per group of ``keys`` where each row stands for ``count`` equal values, plus the count ``n``.
+
+    Rows without a value don't count.  A group is as large as its number of different rows.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"), F.col(count).alias("_c"))
+    return _middle(rows.withColumn("n", F.sum("_c").over(Window.partitionBy(*keys))), keys, out)
+
+
+def _middle(counts: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Walk each group's values ``_x``, ``_c`` of each, to the middle of its ``n``."""
     w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_x")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     walked = counts.withColumn("_upto", F.sum("_c").over(w)).withColumn("_from", F.col("_upto") - F.col("_c") + 1)
     # Middle ranks (1-based): (n + 1) / 2 twice when n is odd, n / 2 and n / 2 + 1 when even.

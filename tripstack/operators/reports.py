@@ -92,6 +92,20 @@ def hourly_fare_baseline(hourly: DataFrame) -> DataFrame:
     return hourly.agg(F.avg(round_half_even_2("avg_fare")).alias("baseline"))
 
 
+def marts_in_one(zones: DataFrame, hourly: DataFrame, payments: DataFrame) -> DataFrame:
+    """All rows of the three marts in the same columns, to compare or export them together."""
+    none, revenue = F.lit(""), F.col("total_revenue")
+    marts = [
+        ("zone_performance", zones, F.col("pickup_borough"), "pickup_zone", revenue),
+        ("hourly_demand", hourly, none, "pickup_hour", F.lit(None).cast("double")),
+        ("payment_analysis", payments, none, "payment_method", revenue),
+    ]
+    return reduce(DataFrame.unionByName, (
+        rows.select(F.lit(name).alias("mart"), borough.alias("borough"), F.col(label).cast("string").alias("label"), "total_trips", "avg_fare", total.alias("total_revenue"))
+        for name, rows, borough, label, total in marts
+    ))
+
+
 def dashboard_panels(zones: DataFrame, hourly: DataFrame, payments: DataFrame) -> DataFrame:
     """The rows of all four dashboard panels from the three marts, numbered in panel order.
 
@@ -178,3 +192,13 @@ UNION ALL
 SELECT 'hourly_fare_profile', row_number() OVER (ORDER BY pickup_hour), CAST(pickup_hour AS VARCHAR), NULL, avg_fare, baseline
 FROM ({HOURLY_FARE_PROFILE_SQL})
 """
+
+MARTS_IN_ONE_SQL = """
+SELECT 'zone_performance' AS mart, pickup_borough AS borough, pickup_zone AS label, count(*) AS total_trips,
+       avg(fare_amount) AS avg_fare, sum(fare_amount) AS total_revenue
+FROM silver GROUP BY pickup_borough, pickup_zone
+UNION ALL
+SELECT 'hourly_demand', '', CAST(pickup_hour AS VARCHAR), count(*), avg(fare_amount), NULL FROM silver GROUP BY pickup_hour
+UNION ALL
+SELECT 'payment_analysis', '', payment_method, count(*), avg(fare_amount), sum(fare_amount) FROM silver GROUP BY payment_method
+"""

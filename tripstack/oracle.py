@@ -59,6 +59,7 @@ SILVER_QUERIES = {
     "taxis_in_use": FL.TAXIS_IN_USE_SQL,
     "shared_ride_potential": FL.SHARED_RIDE_POTENTIAL_SQL,
     "zone_shift_value": FL.ZONE_SHIFT_VALUE_SQL,
+    "zone_idle_time": FL.ZONE_IDLE_TIME_SQL,
     "dashboard_from_stored_marts": R.DASHBOARD_PANELS_SQL,
     "demand_curve": R.DEMAND_CURVE_SQL,
     "payment_mix": R.PAYMENT_MIX_SQL,

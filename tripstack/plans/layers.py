@@ -37,6 +37,7 @@ SILVER_TRIPS = "trips_cleaned"
 SILVER_ZONE_HOUR = "zone_hour_fare_rank"
 SILVER_DAILY = "daily_borough_trips"
 GOLD_MARTS = ("zone_performance", "hourly_demand", "payment_analysis")
+GOLD_PARTS = "daily_parts"
 DASHBOARD = "dashboard_panels"
 SILVER_PARTITIONS = {SILVER_TRIPS: "pickup_date", SILVER_ZONE_HOUR: "pickup_zone", SILVER_DAILY: "pickup_date"}
 
@@ -88,10 +89,11 @@ def build_bronze(spark: SparkSession, trips_path: str, zones_path: str, root: st
 
 
 def _save_table(df: DataFrame, name: str, partition_col: str | None, bounded: bool = False) -> None:
-    """Replace a table: write its files at its place in the database, then register it over them.
+    """Replace a table: write the new files beside the old ones, then turn the catalog to them.
 
-    The files decide what is stored and the catalog only points to them, so a write
-    that was killed, or a catalog that starts empty, is no obstacle to the next run.
+    A table has two folders and lives in one of them, so readers keep the old version until
+    the new one is complete, also if the write is killed.  The next write replaces the
+    folder that is not in use.
 
     Trip-level tables are rebalanced on the partition column, so adaptive
     execution splits a hot partition value over several tasks.  ``bounded``
@@ -105,26 +107,50 @@ def _save_table(df: DataFrame, name: str, partition_col: str | None, bounded: bo
         df = df.repartition(tasks, partition_col)
     elif partition_col:
         df = df.hint("rebalance", partition_col)
-    spark, path = df.sparkSession, _table_path(df.sparkSession, name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark = df.sparkSession
+    folders = _table_folders(spark, name)
+    path = folders[1] if _folder_in_use(spark, name) == folders[0] else folders[0]
     writer = df.write.mode("overwrite")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
-    _register(spark, name, df.schema, partition_col)
+    if spark.catalog.tableExists(name):
+        following = f"{name.removesuffix('`')}__next`"
+        spark.sql(f"DROP TABLE IF EXISTS {following}")
+        _register(spark, following, df.schema, partition_col, path)
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {following} RENAME TO {name}")
+    else:
+        _register(spark, name, df.schema, partition_col, path)
 
 
-def _table_path(spark: SparkSession, name: str) -> str:
-    """Where a table of a database keeps its files: under the database's folder."""
+def _table_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    """The two places where a table of a database may keep its files: under the database's folder."""
     database, table = (part.strip("`") for part in name.split("."))
-    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
-
-
-def _register(spark: SparkSession, name: str, schema: T.StructType, partition_col: str | None) -> None:
+    path = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+    return path, f"{path}__other"
+
+
+def _folder_in_use(spark: SparkSession, name: str) -> str | None:
+    """Which of its folders a table lives in: what the catalog says, or else the one completed last."""
+    folders = _table_folders(spark, name)
+    if spark.catalog.tableExists(name):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        return folders[details["data_type"].rstrip("/").endswith("__other")]
+    completed = []
+    for folder in folders:
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        files = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(mark):
+            completed.append((files.getFileStatus(mark).getModificationTime(), folder))
+    return max(completed)[1] if completed else None
+
+
+def _register(spark: SparkSession, name: str, schema: T.StructType, partition_col: str | None, path: str) -> None:
     columns = [f for f in schema.fields if f.name != partition_col] + [f for f in schema.fields if f.name == partition_col]
     listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
     parts = f" PARTITIONED BY (`{partition_col}`)" if partition_col else ""
-    spark.sql(f"CREATE TABLE {name} ({listed}) USING parquet{parts} LOCATION '{_table_path(spark, name)}'")
+    spark.sql(f"CREATE TABLE {name} ({listed}) USING parquet{parts} LOCATION '{path}'")
     if partition_col:
         spark.catalog.recoverPartitions(name)
 
@@ -135,13 +161,14 @@ def attach_tables(spark: SparkSession, database: str, location: str | None, part
     for table, partition_col in partition_cols.items():
         name = f"`{database}`.`{table}`"
         if not spark.catalog.tableExists(name):
-            _register(spark, name, _stored_schema(spark, name, table), partition_col)
+            path = _folder_in_use(spark, name) or _table_folders(spark, name)[0]
+            _register(spark, name, _stored_schema(spark, path, table), partition_col, path)
 
 
-def _stored_schema(spark: SparkSession, name: str, table: str) -> T.StructType:
+def _stored_schema(spark: SparkSession, path: str, table: str) -> T.StructType:
     """Schema of a table's files; a partitioned table without rows has no files, but is one of silver."""
     try:
-        return spark.read.parquet(_table_path(spark, name)).schema
+        return spark.read.parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -189,21 +216,36 @@ def read_silver(spark: SparkSession, table: str, others: bool = False) -> DataFr
 def build_gold(spark: SparkSession, silver_table: str, database: str, location: str | None = None) -> DataFrame:
     """Publish the zone, hourly and payment marts into ``database``.
 
-    Each mart replaces its earlier version whole, and is written even when
-    empty.  Returns the zone performance mart read back, in revenue order.
+    One scan of silver gives the totals of each day, which are stored too, so that
+    :func:`refresh_marts` can bring single days up to date.  Each mart replaces its earlier
+    version whole, and is written even when empty.  Returns the zone performance mart read
+    back, in revenue order.
     """
     ensure_database(spark, database, location)
-    silver = read_silver(spark, silver_table)
-    marts = {
-        "zone_performance": M.zone_performance(silver),
-        "hourly_demand": M.hourly_demand(silver),
-        "payment_analysis": M.payment_analysis(silver),
-    }
-    for name, mart in marts.items():
-        _save_table(mart, f"`{database}`.`{name}`", None)
+    _publish_marts(M.daily_parts(read_silver(spark, silver_table)), database)
     return read_mart(spark, database, "zone_performance")
 
 
+def _publish_marts(parts: DataFrame, database: str) -> None:
+    """Store daily parts, then the marts that they add up to."""
+    spark, name = parts.sparkSession, f"`{database}`.`{GOLD_PARTS}`"
+    _save_table(parts, name, None)
+    for mart in GOLD_MARTS:
+        _save_table(M.mart_of_parts(spark.table(name), mart), f"`{database}`.`{mart}`", None)
+
+
+def refresh_marts(spark: SparkSession, silver_table: str, database: str, days: Sequence[dt.date]) -> None:
+    """Bring the stored marts up to date after the trips of some pickup days changed in silver.
+
+    Reads only the silver partitions of these days.  What they added to the marts before goes,
+    and groups without any trip left disappear.  Refreshing again changes nothing, and a run
+    that was stopped can be repeated.
+    """
+    changed = F.coalesce(F.col("pickup_date").isin(list(days)), F.lit(False))
+    new = M.daily_parts(read_silver(spark, silver_table).where(changed))
+    _publish_marts(spark.table(f"`{database}`.`{GOLD_PARTS}`").where(~changed).unionByName(new), database)
+
+
 def read_mart(spark: SparkSession, database: str, name: str) -> DataFrame:
     """A stored mart in its own order, for pages and reports that need not see the trips again.
 
@@ -430,6 +472,7 @@ __all__ = [
     "read_mart",
     "read_silver",
     "refresh_dashboard",
+    "refresh_marts",
     "silver_date_slice",
     "store_summary",
     "table_counts",

@@ -10,8 +10,12 @@ prunes the scan to what the query needs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,24 +50,48 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), TRIPS_SCHEMA)
 
 
+def files_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """Parquet files in groups of equal column names and types.
+
+    Tasks read the footers, so the reads on the driver grow with the number of distinct
+    schemas and not with the number of files.  A file on a file system that only Spark's own
+    readers can open gets its footer read through Spark instead.
+    """
+
+    def footers(batches):
+        for batch in batches:
+            found = []
+            for path in batch["path"].to_pylist():
+                try:
+                    files, name = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+                    with files.open_input_file(name) as file:
+                        found.append(str(pq.read_schema(file).remove_metadata()))
+                except (pa.ArrowException, OSError):
+                    found.append(None)
+            yield pa.RecordBatch.from_arrays([batch["path"], pa.array(found, pa.string())], names=["path", "columns"])
+
+    if len(paths) < 2:
+        return [paths] if paths else []
+    tasks = min(len(paths), 4 * spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(tasks)
+    groups: dict[str, list[str]] = {}
+    for path, columns in sorted(listed.mapInArrow(footers, "path string, columns string").collect()):
+        groups.setdefault(columns or spark.read.parquet(path).schema.json(), []).append(path)
+    return [groups[columns] for columns in sorted(groups)]
+
+
 def read_trip_files(spark: SparkSession, paths: Iterable[str], check: bool = False) -> DataFrame:
     """Read trip files whose schemas drift: other number types, other case, more columns.
 
-    Files are grouped by their physical schema (one footer read per file
-    through Spark), each group is read in one scan and cast to the declared
-    types, and the groups are unioned by name.  No row or column is dropped; a
+    Files are grouped by their physical schema, each group is read in one scan and
+    cast to the declared types, and the groups are unioned by name.  No row or column is dropped; a
     column that only some files have is null in the others' rows.  With ``check``,
     a file that lacks a column the cleaning job needs stops the read.
     """
-    paths = list(paths)
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        key = spark.read.parquet(p).schema.json()
-        groups.setdefault(key, []).append(p)
-    frames = [spark.read.parquet(*ps) for _, ps in sorted(groups.items())]
+    frames = [spark.read.parquet(*ps) for ps in files_by_schema(spark, list(paths))]
     if check:
         for f in frames:
-            validate_trip_schema(spark, f.schema, fail=True)
+            validate_trip_schema(spark, f.schema, fail=True, any_case=True)
     frames = [conform(f, TRIPS_SCHEMA, keep_others=True) for f in frames]
     out = frames[0]
     for f in frames[1:]:
@@ -135,17 +163,19 @@ class TripSchemaError(ValueError):
     """Raised when landed trip files lack a required column or type."""
 
 
-def validate_trip_schema(spark: SparkSession, schema: T.StructType, fail: bool = False) -> DataFrame:
+def validate_trip_schema(spark: SparkSession, schema: T.StructType, fail: bool = False, any_case: bool = False) -> DataFrame:
     """One row per required trip column: the type found and whether it is accepted.
 
+    Names match exactly, or in any case with ``any_case``, as :func:`read_trip_files` reads them.
     With ``fail=True`` the load stops with :class:`TripSchemaError` when any
     required column is missing or of an unaccepted type.  Only the schema is
     inspected; no data is read.
     """
-    found = {f.name.lower(): f.dataType.simpleString() for f in schema.fields}
+    fold = str.lower if any_case else str
+    found = {fold(f.name): f.dataType.simpleString() for f in schema.fields}
     rows = []
     for name, accepted in REQUIRED_TRIP_TYPES:
-        t = found.get(name.lower())
+        t = found.get(fold(name))
         rows.append((name, t, t is not None and t in accepted))
     bad = [r[0] for r in rows if not r[2]]
     if fail and bad:
@@ -155,6 +185,7 @@ def validate_trip_schema(spark: SparkSession, schema: T.StructType, fail: bool =
 
 __all__ = [
     "conform",
+    "files_by_schema",
     "read_bronze",
     "read_feed",
     "read_trip_files",
