@@ -196,6 +196,12 @@ def zone_travel_times(spark, data_dir):
     return FL.zone_travel_times(silver_of(spark, data_dir))
 
 
+def demand_change_points(spark, data_dir):
+    from tripstack.operators.demand import demand_change_points as run
+
+    return run(silver_of(spark, data_dir), zones_of(spark, data_dir))
+
+
 # Reports, pages and display ---------------------------------------------------------------
 
 def page_zone_performance(spark, data_dir, skip: int = 0, limit: int = 10):

@@ -152,7 +152,7 @@ def zone_idle_time(silver: DataFrame, zones: DataFrame) -> DataFrame:
     seen = moments.withColumn("dropoff", F.max("dropoff").over(so_far)).where("trips > 0").join(days.drop("last"), ["location_id", "day"])
 
     idle = (F.col("at") - F.coalesce("dropoff", "before")) / 1_000_000
-    waits = seen.select("location_id", F.hour(F.timestamp_micros("at")).alias("pickup_hour"), idle.alias("idle"), "trips")
+    waits = seen.select("location_id", F.hour(instant_wall_clock(F.timestamp_micros("at"))).alias("pickup_hour"), idle.alias("idle"), "trips")
     key = ["location_id", "pickup_hour"]
     waits = waits.groupBy(*key, "idle").agg(F.sum("trips").alias("trips"))
     counts = waits.groupBy(*key).agg(F.sum("trips").alias("trips"), F.sum(F.when(F.col("idle").isNull(), F.col("trips")).otherwise(0)).alias("without_dropoff"))
