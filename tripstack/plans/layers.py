@@ -29,7 +29,7 @@ from tripstack.operators import cleaning as C
 from tripstack.operators import marts as M
 from tripstack.operators import reports as R
 from tripstack.schemas import BRONZE_COLUMNS, DATE_PART_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, TRIPS_SCHEMA
-from tripstack.session import stored
+from tripstack.session import new_run_dir, stored
 from tripstack.sources import read_bronze, read_trip_files, read_zones
 from tripstack.sources.tables import conform
 
@@ -374,7 +374,12 @@ def apply_corrections(spark: SparkSession, corrections: DataFrame, bronze_root:
     of the batch are written, each with all its trips, so applying a batch again changes
     nothing.  Old days are looked up in both stores, so a run that stopped between them can
     be repeated.
+
+    The new content of the days is staged and noted under ``bronze_root/replacements`` before
+    any day is touched.  If a run is killed while it replaces day folders, the next one
+    first completes that replacement.
     """
+    _finish_replacements(spark, bronze_root, silver_table)
     record = F.struct(*corrections.columns)
     latest = stored(corrections.groupBy("trip_id").agg(F.max_by(record, "revision").alias("r")).select("r.*"), "corrections")
     ids = C.bounded_broadcast(latest.select("trip_id"))
@@ -389,9 +394,30 @@ def apply_corrections(spark: SparkSession, corrections: DataFrame, bronze_root:
     touched = date.isin([d for d in days if d]) | (date.isNull() if None in days else F.lit(False))
 
     content = trips.where(touched).join(ids, "trip_id", "left_anti").unionByName(new, allowMissingColumns=True)
-    content = stored(content, "corrected_days")
+    staged = new_run_dir(spark, "corrected_days")
+    content.write.parquet(staged)
+    content = spark.read.parquet(staged)
     filled = {row["day"] for row in content.select(date.alias("day")).distinct().collect()}
-    load_trip_days(spark, content, bronze_root, silver_table, sorted(d for d in days - filled if d))
+    _note_replacement(spark, bronze_root, staged, sorted(d for d in days - filled if d), done=False)
+    _finish_replacements(spark, bronze_root, silver_table)
+
+
+def _note_replacement(spark: SparkSession, bronze_root: str, staged: str, emptied: list[dt.date], done: bool) -> None:
+    row = spark.createDataFrame([(staged, emptied, done)], "staged string, emptied array<date>, done boolean")
+    row.coalesce(1).write.mode("append").parquet(f"{bronze_root}/replacements")
+
+
+def _finish_replacements(spark: SparkSession, bronze_root: str, silver_table: str) -> None:
+    """Load the staged days of every replacement that is noted but not done."""
+    try:
+        noted = spark.read.parquet(f"{bronze_root}/replacements")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    for row in noted.groupBy("staged").agg(F.bool_or("done").alias("done"), F.first("emptied").alias("emptied")).where("NOT done").collect():
+        load_trip_days(spark, spark.read.parquet(row["staged"]), bronze_root, silver_table, row["emptied"])
+        _note_replacement(spark, bronze_root, row["staged"], row["emptied"], done=True)
 
 
 def bronze_day_slice(spark: SparkSession, bronze_trips: str,
