@@ -202,6 +202,18 @@ def demand_change_points(spark, data_dir):
     return run(silver_of(spark, data_dir), zones_of(spark, data_dir))
 
 
+def zone_communities(spark, data_dir):
+    from tripstack.operators.communities import zone_communities as run
+
+    return run(silver_of(spark, data_dir), zones_of(spark, data_dir))
+
+
+def tariff_fit(spark, data_dir):
+    from tripstack.operators.tariff import tariff_fit as run
+
+    return run(silver_of(spark, data_dir))
+
+
 # Reports, pages and display ---------------------------------------------------------------
 
 def page_zone_performance(spark, data_dir, skip: int = 0, limit: int = 10):
