@@ -127,8 +127,8 @@ def _save_table(df: DataFrame, name: str, partition_col: str | None, bounded: bo
 def _table_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     """The two places where a table of a database may keep its files: under the database's folder."""
     database, table = (part.strip("`") for part in name.split("."))
-    path = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
-    return path, f"{path}__other"
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    return f"{root}/{table}", f"{root}/second_copy/{table}"
 
 
 def _folder_in_use(spark: SparkSession, name: str) -> str | None:
@@ -136,7 +136,7 @@ def _folder_in_use(spark: SparkSession, name: str) -> str | None:
     folders = _table_folders(spark, name)
     if spark.catalog.tableExists(name):
         details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-        return folders[details["data_type"].rstrip("/").endswith("__other")]
+        return folders["/second_copy/" in details["data_type"]]
     completed = []
     for folder in folders:
         mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
