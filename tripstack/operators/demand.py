@@ -36,20 +36,20 @@ def demand_change_points(silver: DataFrame, zones: DataFrame, first_week: dt.dat
         F.sequence(F.lit(0), F.lit(weeks - 1)), F.array(F.lit(0).cast("long")),
         lambda so_far, w: F.array_append(so_far, F.element_at(so_far, -1) + F.coalesce(F.try_element_at("trips", w), F.lit(0))),
     )
-    series = stored(series.select("location_id", upto.alias("upto")), "weekly_trips")
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = stored(series.select("location_id", upto.alias("upto")), "weekly_trips").repartition(tasks, "location_id")
 
     def fit(start: Column, end: Column) -> Column:
         return _misfit(F.get("upto", end) - F.get("upto", start), end - start)
 
     def step(state: Column, end: Column) -> Column:
         options = F.transform(state["open"], lambda s: F.struct((F.get(state["cost"], s) + fit(s, end)).alias("cost"), s.alias("start")))
-        best = F.array_min(options)
-        cost = best["cost"] + LEVEL_COST
-        still = F.transform(F.filter(options, lambda x: x["cost"] <= cost), lambda x: x["start"])
-        return F.struct(
-            F.array_append(state["cost"], cost).alias("cost"), F.array_append(state["start"], best["start"]).alias("start"),
-            F.array_append(still, end).alias("open"),
-        ).cast("struct<cost:array<double>,start:array<int>,open:array<int>>")
+        # Lists of one element hold what the next step uses more than once, so that it is worked out once.
+        found = F.transform(F.array(options), lambda x: F.struct(x.alias("options"), F.array_min(x).alias("best")))
+        return F.transform(found, lambda x: F.struct(
+            F.array_append(state["cost"], x["best"]["cost"] + LEVEL_COST).alias("cost"), F.array_append(state["start"], x["best"]["start"]).alias("start"),
+            F.array_append(F.transform(F.filter(x["options"], lambda o: o["cost"] <= x["best"]["cost"] + LEVEL_COST), lambda o: o["start"]), end).alias("open"),
+        ))[0].cast("struct<cost:array<double>,start:array<int>,open:array<int>>")
 
     nothing = F.struct(F.array(F.lit(0.0)).alias("cost"), F.array(F.lit(0)).alias("start"), F.array(F.lit(0)).alias("open"))
     ends = F.sequence(F.lit(1), F.lit(weeks))

@@ -164,24 +164,28 @@ def zone_idle_time(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_travel_times(silver: DataFrame) -> DataFrame:
     """Fastest drive time between any two zones, straight or by way of others.
 
-    A direct drive takes the median time of the trips that went so.  Joining all routes with
-    all routes doubles how many drives a route may have, and ends when no route gets faster.
+    A direct drive takes the median time of the trips that went so.  Joining routes with
+    routes doubles how many drives one may have.  After the first time, one of the two must be
+    new or faster than before, and the search ends when none is.
     After the medians, the work depends on the number of zones alone.
     """
     seconds = (_micros("tpep_dropoff_datetime") - _micros("tpep_pickup_datetime")) / 1_000_000
     trips = silver.where("PU_LocID <> DO_LocID").select(F.col("PU_LocID").alias("from_id"), F.col("DO_LocID").alias("to_id"), seconds.alias("s"))
     direct = stored(exact_median(trips, ["from_id", "to_id"], "s", "direct_seconds").drop("n"), "direct_times")
-    best = direct.withColumnRenamed("direct_seconds", "seconds")
-    total = None
-    while True:
-        # Every improvement lowers a time or adds a route, so equal sums and counts mean that nothing changed.
-        before, total = total, best.agg(F.count(F.lit(1)), F.sum(F.col("seconds").cast("decimal(38,6)"))).first()
-        if total == before:
-            break
-        onward = bounded_broadcast(best.select(F.col("from_id").alias("via"), F.col("to_id").alias("end_id"), F.col("seconds").alias("more")))
-        longer = best.join(onward, F.col("to_id") == F.col("via")).where("from_id <> end_id")
-        longer = longer.select("from_id", F.col("end_id").alias("to_id"), (F.col("seconds") + F.col("more")).alias("seconds"))
-        best = stored(best.union(longer).groupBy("from_id", "to_id").agg(F.min("seconds").alias("seconds")), "travel_times")
+    # Few routes would come in one task, though each is joined with hundreds.
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = direct.select("from_id", "to_id", F.col("direct_seconds").alias("seconds"), F.lit(True).alias("faster"))
+    while (changed := best.where("faster")).count():
+        def joined(first: DataFrame, second: DataFrame) -> DataFrame:
+            onward = bounded_broadcast(second.select(F.col("from_id").alias("to_id"), F.col("to_id").alias("end_id"), F.col("seconds").alias("more")))
+            longer = first.repartition(tasks, "from_id").join(onward, "to_id").where("from_id <> end_id")
+            return longer.select("from_id", F.col("end_id").alias("to_id"), (F.col("seconds") + F.col("more")).alias("seconds"), F.lit(None).cast("double").alias("before"))
+
+        routes = best.select("from_id", "to_id", "seconds", F.col("seconds").alias("before"))
+        routes = routes.union(joined(changed, best)).union(joined(best.where("NOT faster"), changed))
+        least, before = F.min("seconds"), F.min("before")
+        faster = F.coalesce(least < before, F.lit(True)).alias("faster")
+        best = stored(routes.groupBy("from_id", "to_id").agg(least.alias("seconds"), faster), "travel_times")
     return best.join(direct, ["from_id", "to_id"], "left").select("from_id", "to_id", "direct_seconds", "seconds")
 
 
