@@ -196,6 +196,14 @@ def zone_travel_times(spark, data_dir):
     return FL.zone_travel_times(silver_of(spark, data_dir))
 
 
+def daily_taxi_plan(spark, data_dir):
+    """Who drives which trip, with as few taxis a day as possible."""
+    from tripstack.operators.dispatch import plan_taxis
+
+    silver = silver_of(spark, data_dir)
+    return plan_taxis(silver, FL.zone_travel_times(silver))
+
+
 def demand_change_points(spark, data_dir):
     from tripstack.operators.demand import demand_change_points as run
 
