@@ -39,6 +39,8 @@ def texts() -> list[tuple[int, str | None]]:
             gaps = [" ", "\t", "\n "]
             words += (r.choices(vocabulary, k=r.randint(1, 9)) * 12)[: r.randint(20, 60)] + words[:5]
         found += ["".join(w + r.choice(gaps) for w in words)] * r.choice([1, 1, 1, 25 if r.random() < 0.05 else 2])
+    shared = "This line stands on many pages, in this case or another."
+    found += [f"{i}\n \t{shared.upper() if i % 2 else shared}\n{shared}" for i in range(7)]
     return [(7 * i + 1, x) for i, x in enumerate(found)]
 
 
@@ -88,6 +90,23 @@ def test_personal_data_report(spark, folder, texts):
     assert len(got) == len(texts) and len(set(total.values())) > 1 and min(total[k] for k in range(4)) > 0
 
 
+def test_line_dedup(spark, folder, texts):
+    def key(line: str) -> str:
+        return "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\v\f\r"))
+
+    holders, dropped = {}, 0
+    for i, text in texts:
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    got = {x.doc_id: tuple(x) for x in jobs.line_dedup(spark, folder).collect()}
+    for i, text in texts:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if len(key(x)) < 40 or len(holders[key(x)]) < 5 or i == max(holders[key(x)])]
+        dropped += len(lines) - len(kept)
+        assert got[i] == (i, len(lines), len(lines) - len(kept), _sha("\n".join(kept)))
+    assert len(got) == len(texts) and dropped > 0
+
+
 def test_packed_tokens(spark, folder, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
     tokenizer.encode_special_tokens = True

@@ -121,6 +121,23 @@ def test_line_index_adds_and_takes_out_documents(spark, docs, rows, nothing):
     assert _cleaned(LineIndex.empty(spark).insert(nothing), nothing) == {}
 
 
+def test_line_index_takes_a_document_once(spark, docs, rows):
+    index = LineIndex.of(docs, portions=3)
+    again = index.insert(docs.filter("doc_id % 2 = 0"))
+    assert sorted(map(tuple, again.counts.collect())) == sorted(map(tuple, index.counts.collect()))
+    assert again.refs.count() == again.refs.distinct().count() == index.refs.count() > 100
+    assert _cleaned(again, docs.selectExpr("*", "1 AS __keys", "2 AS id", "3 AS doc", "4 AS `a.b`")) == _without_shared_lines(rows)
+
+
+def test_line_index_of_repeated_and_missing_ids(spark):
+    line = "A line that is long enough to count as boilerplate."
+    rows = [(None, line), (None, line), (1, line), (1, line), (2, line), (3, line), (4, f"{line}\nmore")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(x.doc_id, x.n_dropped, x.kept_text) for x in LineIndex.of(docs).clean(docs).collect()]
+    assert sorted(got, key=str) == sorted([(i, 1, "") for i in (None, None, 1, 1, 2, 3)] + [(4, 0, f"{line}\nmore")], key=str)
+    assert {x.n_dropped for x in LineIndex.of(docs.filter("doc_id > 0")).clean(docs).collect()} == {0}
+
+
 def test_cuckoo_filter_never_forgets():
     r = random.Random(1)
     hashes = [r.getrandbits(64) for _ in range(5000)]

@@ -67,7 +67,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document, and how many went as boilerplate that other documents share."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    kept = LineIndex.empty(spark).insert(docs).clean(docs)
+    kept = LineIndex.of(docs).clean(docs)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 

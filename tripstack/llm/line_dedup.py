@@ -14,7 +14,7 @@ taken out again without reading the rest of the corpus:
 ``filters``
     a cuckoo filter of the known keys for each shard.  New documents probe it
     first: a key that the filter does not know is new for certain and goes
-    straight into the table; only the others are looked up there.  A key whose
+    straight into the tables; only the others are looked up there.  A key whose
     last document goes is deleted from its filter again.
 
 All three are tables of the session's shared folder, written anew by every
@@ -24,7 +24,7 @@ change, so a lost executor costs a re-read at most.
 from __future__ import annotations
 
 from array import array
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,10 @@ from tripstack.session import new_run_dir
 
 MIN_CHARS = 40
 MIN_DOCS = 5
-SHARDS = 64
+#: Keys in a filter's shard when an index is first filled.
+SHARD_KEYS = 1 << 17
+#: Parts in which a whole corpus is put into an index.
+PORTIONS = 2
 
 _TRIM = WHITE_SPACE.decode()
 
@@ -162,26 +165,44 @@ class LineIndex:
     counts: DataFrame
     filters: DataFrame
     min_chars: int = MIN_CHARS
-    shards: int = SHARDS
+    shards: int = 0
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_chars: int = MIN_CHARS, shards: int = SHARDS) -> LineIndex:
+    def empty(cls, spark: SparkSession, min_chars: int = MIN_CHARS, shards: int = 0) -> LineIndex:
+        """An index without documents; without ``shards``, the first ones decide how many it has."""
         tables = ("key binary, id long", "key binary, n_docs long, last_id long", "shard int, filter binary")
         return cls(*(spark.createDataFrame([], schema) for schema in tables), min_chars, shards)
 
+    @classmethod
+    def of(cls, docs: DataFrame, portions: int = PORTIONS, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
+        """An index of a whole corpus, put in by portions so that each one's new lines skip the lookup."""
+        index, portion = cls.empty(docs.sparkSession), F.pmod(F.xxhash64(_id(id_col)), F.lit(portions))
+        for i in range(portions):
+            index = index.insert(docs.filter(portion == i), id_col, text_col)
+        return index
+
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
-        """The index with documents added that it does not hold yet."""
+        """The index with documents added; lines that it holds of a document already change nothing."""
         spark, root = docs.sparkSession, new_run_dir(docs.sparkSession, "line_index")
         texts = docs.select(_id(id_col).alias("id"), F.col(text_col).alias("text"))
         texts.mapInArrow(_long_lines(self.min_chars), "key binary, id long").distinct().write.parquet(f"{root}/refs")
         refs = spark.read.parquet(f"{root}/refs")
+        if not self.shards:
+            return replace(self, shards=1 + refs.count() // SHARD_KEYS)._insert(refs, root)
+        return self._insert(refs, root)
+
+    def _insert(self, refs: DataFrame, root: str) -> LineIndex:
+        spark = refs.sparkSession
         added = _count(refs).withColumn("shard", self._shard())
         added.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(
             _probe, "key binary, n_docs long, last_id long, known boolean"
         ).write.parquet(f"{root}/added")
         added = spark.read.parquet(f"{root}/added")
         new, maybe = (added.filter(x).drop("known") for x in (~F.col("known"), F.col("known")))
-        both = self.counts.unionByName(maybe).groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"))
+        refs.join(maybe.select("key"), "key", "left_semi").join(self.refs, ["key", "id"], "left_semi").write.parquet(f"{root}/again")
+        again = spark.read.parquet(f"{root}/again")
+        refs = refs.join(again, ["key", "id"], "left_anti")
+        both = self.counts.unionByName(maybe).unionByName(_count(again).withColumn("n_docs", -F.col("n_docs"))).groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"))
         came = new.select("key").unionByName(maybe.join(self.counts, "key", "left_anti").select("key"))
         return self._stored(root, self.refs.unionByName(refs), new.unionByName(both), came.withColumn("sign", F.lit(1)))
 
@@ -203,14 +224,14 @@ class LineIndex:
         """
         often = self.counts.filter(F.col("n_docs") >= min_docs).select("key", "last_id")
         drops = self.refs.join(often, "key").filter(F.col("id") != F.col("last_id"))
-        drops = drops.groupBy(F.col("id").alias("__id")).agg(F.collect_list("key").alias("__keys"))
-        joined = docs.join(drops, _id(id_col) == F.col("__id"), "left")
-        kept = _without_lines(self.min_chars)(F.col(text_col), F.col("__keys"))
-        joined = joined.withColumn("__kept", kept).drop("__id", "__keys")
-        return joined.withColumns({x: F.col(f"__kept.{x}") for x in ("n_lines", "n_dropped", "kept_text")}).drop("__kept")
+        drops = drops.groupBy("id").agg(F.collect_list("key").alias("keys"))
+        joined = docs.select(F.struct("*").alias("doc"), _id(id_col).alias("id")).join(drops, "id", "left")
+        joined = joined.select("doc", _without_lines(self.min_chars)(F.col("doc")[text_col], F.col("keys")).alias("kept"))
+        added = ("n_lines", "n_dropped", "kept_text")
+        return joined.select(*(F.col("doc")[x].alias(x) for x in docs.columns if x not in added), *(f"kept.{x}" for x in added))
 
     def _shard(self):
-        return F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int")
+        return F.pmod(F.xxhash64("key"), F.lit(self.shards or 1)).cast("int")
 
     def _stored(self, root: str, refs: DataFrame, counts: DataFrame, changes: DataFrame) -> LineIndex:
         """The new index, its counts and filters written; ``changes`` has the keys that came and went."""
