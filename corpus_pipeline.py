@@ -15,7 +15,7 @@ from tripstack.llm.decontaminate import is_contaminated, with_benchmark_text
 from tripstack.llm.line_dedup import LineIndex
 from tripstack.llm.line_quality import quality_score
 from tripstack.llm.simhash import near_duplicate_groups
-from tripstack.session import new_run_dir, table_path
+from tripstack.session import new_run_dir, stored, table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without long lines that many of them share; a null text stays null."""
-    kept = LineIndex.empty(spark).insert(docs).clean(docs)
+    kept = LineIndex.of(docs).clean(docs)
     kept = kept.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -34,9 +34,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs).filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(groups.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The row with the smallest id, a null being smaller still, of each group of near-duplicates.
+
+    Rows are numbered first, so those that share an id or have none are judged each by
+    its own text, and of rows that repeat in full one stays.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_docs")
+    groups = near_duplicate_groups(rows.select("row", "doc.text"), "row").select("row", "component_id")
+    first = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
