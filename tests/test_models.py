@@ -107,3 +107,14 @@ def test_heavy_pairs_cover_the_threshold(spark, sf01, silver_pd):
     must = set(counts[counts >= 0.002 * n].index)
     listed = set(zip(got.PU_LocID, got.DO_LocID))
     assert must <= listed and all(counts[p] >= 0.001 * n for p in listed)
+
+
+def test_training_rows_are_dealt_over_tasks(spark):
+    from tripstack.operators.models import dealt_for_training
+
+    one_task = spark.range(1000).coalesce(1)
+    dealt = dealt_for_training(one_task, rows=100)
+    held = dealt.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(held) == 1000 and max(held) <= 110
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert dealt_for_training(one_task, rows=1000).rdd.getNumPartitions() == 1

@@ -55,6 +55,19 @@ def split_by_date(silver: DataFrame, train_end: dt.date = TRAIN_END, test_end: d
     return train, test
 
 
+#: Training rows that one task keeps in memory, about, at most.
+TASK_ROWS = 1_000_000
+
+
+def dealt_for_training(train: DataFrame, rows: int = TASK_ROWS) -> DataFrame:
+    """The same rows, dealt evenly over tasks if there are more than ``rows``.
+
+    Training keeps its rows in memory, where those of one well-compressed file take many times its size.
+    """
+    tasks = -(-train.count() // rows)
+    return train.repartition(max(tasks, train.sparkSession.sparkContext.defaultParallelism)) if tasks > 1 else train
+
+
 def fare_model(silver: DataFrame, seed: int = 7) -> DataFrame:
     """Fit gradient-boosted trees on trips before November; predict fares after.
 
@@ -67,7 +80,7 @@ def fare_model(silver: DataFrame, seed: int = 7) -> DataFrame:
     assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare",
                        lossType="absolute", maxIter=20, maxDepth=5, maxBins=64, stepSize=0.3, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, gbt]).fit(dealt_for_training(train.select("fare_amount", *FARE_FEATURES)))
     return model.transform(test).select("trip_id", "fare_amount", "predicted_fare")
 
 
