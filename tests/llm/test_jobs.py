@@ -13,10 +13,11 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tripstack.llm import jobs, range_coder
+from tripstack.llm import jobs, range_coder, token_files
 from tripstack.llm.ranked_search import search
 from tripstack.llm.token_files import read_token_files, write_token_files
 
@@ -130,6 +131,29 @@ def test_token_files_of_odd_tables(spark):
     assert read_token_files(spark, f"{root}/none").collect() == []
 
 
+def test_words_are_encoded_as_in_their_text(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER), encoding="utf-8") as file:
+        words = token_files._Words(file.read(), 7)
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 20)
+    # Made up: every white space and some control characters, between words and in rows.
+    spaces = [chr(x) for x in [*range(1, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]]
+    texts = [f"a{x} b {x}c{x}{x}  d.\n{x}\n é{x} \t{x}'s" for x in spaces] + ["", None, " ", "\n", "x", "<|endoftext|> x", "»  x ”  y 水 z 😀 "]
+    for part in (texts, texts[::-1], texts[:9], [None]):
+        ids, lengths = words.encode(pa.array([None, *part], pa.string())[1:])
+        want = [words.tokenizer.encode(x or "", add_special_tokens=False).ids + [7] for x in part]
+        assert lengths.tolist() == [len(x) for x in want] and ids.tolist() == sum(want, [])
+
+
+def test_range_coder_comes_near_the_entropy():
+    shares = np.random.default_rng(5).pareto(1, 4000) + 0.1
+    ids = np.random.default_rng(6).choice(4000, 200_000, p=shares / shares.sum())
+    counts = np.bincount(ids, minlength=4000)
+    known = counts[counts > 0] / len(ids)
+    blocks = range_coder.encode(ids, 4000, counts)
+    assert 8 * sum(map(len, blocks)) < 1.1 * len(ids) * -(known * np.log2(known)).sum()
+    assert (range_coder.decode(blocks[3:5], 4000, counts) == ids[3 * range_coder.BLOCK_IDS : 5 * range_coder.BLOCK_IDS]).all()
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 300, 60_000])
 def test_range_coder_round_trip(alphabet):
     r = np.random.default_rng(alphabet)

@@ -7,19 +7,19 @@ some millions of ids of whole documents:
 * ``part``, ``number`` and ``start``: its place among all rows, and how many ids of the same
   part stand before it;
 * ``doc_ids`` and ``lengths``: its documents and their numbers of ids;
-* ``alphabet``: the distinct ids that occur in it, in ascending order;
+* ``alphabet`` and ``counts``: the distinct ids that occur in it, in ascending order, and how often;
 * ``blocks``: coded places in the alphabet.  Each block has a checksum and can be read alone.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import cache
-from itertools import chain, filterfalse
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,54 +27,117 @@ from tokenizers import Tokenizer
 
 from tripstack.llm import range_coder, scan
 
-#: Ids from which on a row is full; its last document may go beyond.
-ROW_IDS = range_coder.BLOCK_IDS * range_coder.MOST_LANES
-#: Distinct words that a task keeps the ids of; beyond it, the kept ones are forgotten.
-KEPT_WORDS = 400_000
+#: Bytes of text from which on a row is full; its last documents may go beyond.
+ROW_BYTES = 20 << 20
+#: Distinct words beyond which a task keeps only the ids of those that it met last.
+KEPT_WORDS = 1_000_000
+#: New words that are encoded as one text.
+JOINED_WORDS = 80
 
-# No token reaches from a word into the white space behind it.  Python also counts the
-# separators U+001C to U+001F as white space, so texts with them are not cut.
-_WORD = re.compile(r"\s*\S+|\s+")
-_SEPARATOR = re.compile("[\x1c-\x1f]")
+_WHITE = ~scan.word_bytes(scan.WHITE_SPACE)
+
+
+def _solid(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character that ends before each place is surely no white space to any tokenizer.
+
+    Other white space than that of ASCII lies in U+0080 to U+00BF and U+1000 to U+3FFF, and
+    control characters may count as such.
+    """
+    last, two, three = (data[np.maximum(ends - k, 0)] for k in (1, 2, 3))
+    return (last > 0x20) & ((last < 0x80) | (two != 0xC2) & ((three < 0xE1) | (three > 0xE3)))
+
+
+def _split(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts, each with the white space before it, and how many each text has.
+
+    No token reaches from a word into the white space behind it.
+    """
+    data, offsets = scan.text_bytes(column)
+    cuts = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero(_WHITE[data[1:]] & ~_WHITE[data[:-1]]) + 1
+    cuts[at[_solid(data, at)]] = True
+    cuts[offsets] = True
+    edges = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    return words, np.diff(np.searchsorted(edges, offsets))
 
 
 class _Words:
-    """Encodes texts word by word and keeps the ids of each word with the white space before it."""
+    """Encodes texts word by word and keeps the ids of the words."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, the end id last."""
-        rows = [[x] if _SEPARATOR.search(x) else _WORD.findall(x) for x in texts]
-        if len(self.known) >= KEPT_WORDS:
-            self.known.clear()
-        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(rows))))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
-        end = np.uint32(end_id).tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, row), end]), np.uint32) for row in rows]
+        names = (self.tokenizer.id_to_token(x) for x in range(max(self.tokenizer.get_vocab().values(), default=0) + 1))
+        self.lengths = np.array([len(x or "") for x in names])
+        # The null stands for the end of a text.
+        self.known, self.ids = pa.array([None], pa.large_string()), pa.array([[end_id]], pa.list_(pa.uint32()))
+
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ends = np.cumsum([len(x) for x in found], dtype=np.int32)
+        return np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, ends[-1] if len(ends) else 0), ends
+
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that no token joins, and where each word's ids end.
+
+        Many words are encoded as one text, whose ids are dealt out by the tokens' lengths.  If a
+        token's name does not tell its length in bytes, the words are encoded one by one.
+        """
+        data, offsets = scan.text_bytes(words)
+        edges = [*offsets[:-1:JOINED_WORDS], offsets[-1]]
+        ids, _ = self._tokens([data[i:j].tobytes().decode() for i, j in zip(edges, edges[1:])])
+        reached = np.cumsum(self.lengths[ids])
+        ends = np.searchsorted(reached, offsets[1:])
+        if len(words) == 0 or reached[-1] == offsets[-1] and (reached[ends] == offsets[1:]).all():
+            return ids, ends + 1
+        return self._tokens(words.to_pylist())
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Encode new words, keep their ids, and return where they are kept."""
+        data, offsets = scan.text_bytes(words)
+        apart = ~(_WHITE[data[offsets[:-1]]] & _solid(data, offsets[1:]))
+        places = len(self.known) + np.where(apart, np.cumsum(apart) + np.sum(~apart), np.cumsum(~apart)) - 1
+        for part, encode in ((words.filter(pa.array(~apart)), self._joined), (words.filter(pa.array(apart)), lambda x: self._tokens(x.to_pylist()))):
+            ids, ends = encode(part)
+            self.known = pa.concat_arrays([self.known, part])
+            self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(np.insert(ends, 0, 0).astype(np.int32), ids)])
+        return places
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id last, and how many each text has."""
+        words, counts = _split(column)
+        words = words.dictionary_encode()
+        met, ends = words.dictionary, np.cumsum(counts)
+        if len(self.known) > KEPT_WORDS:
+            kept = pc.is_in(self.known, value_set=pa.concat_arrays([self.known[:1], met]))
+            self.known, self.ids = self.known.filter(kept), self.ids.filter(kept)
+        places = pc.index_in(met, value_set=self.known)
+        new, places = places.is_null(), places.fill_null(0).to_numpy().copy()
+        places[new.to_numpy(zero_copy_only=False)] = self._add(met.filter(new))
+        rows = self.ids.take(pa.array(np.insert(places[words.indices.to_numpy()], ends, 0)))
+        closed = rows.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
+        return rows.values.to_numpy(), np.diff(closed, prepend=0)
 
 
 @cache
-def _words(tokenizer: str) -> _Words:
-    return _Words(tokenizer)
+def _words(tokenizer: str, end_id: int) -> _Words:
+    return _Words(tokenizer, end_id)
 
 
-_COLUMNS = "part int, number int, start long, doc_ids array<long>, lengths array<int>, alphabet array<int>, blocks array<binary>"
+_COLUMNS = "part int, number int, start long, doc_ids array<long>, lengths array<int>, alphabet array<int>, counts array<int>, blocks array<binary>"
 
 
-def _pack(place: list[int], names: list[pa.Array], rows: list[np.ndarray]) -> pa.RecordBatch:
+def _pack(place: list[int], names: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
     """One row of a token file, at a place (part, number and start)."""
-    ids = np.concatenate(rows)
-    alphabet = np.flatnonzero(np.bincount(ids))
-    letters = np.zeros(alphabet[-1] + 1, np.int64)
+    counts = np.bincount(ids)
+    alphabet = np.flatnonzero(counts)
+    counts = counts[alphabet]
+    letters = np.zeros(alphabet[-1] + 1, np.int32)
     letters[alphabet] = np.arange(len(alphabet))
-    lists = [pa.concat_arrays(names), pa.array([len(x) for x in rows], pa.int32()), pa.array(alphabet, pa.int32())]
-    lists.append(pa.array(range_coder.encode(letters[ids], len(alphabet)), pa.binary()))
+    lists = [names, pa.array(lengths, pa.int32()), *(pa.array(x, pa.int32()) for x in (alphabet, counts))]
+    lists.append(pa.array(range_coder.encode(letters[ids], len(alphabet), counts), pa.binary()))
     columns = [pa.array([x], kind) for x, kind in zip(place, (pa.int32(), pa.int32(), pa.int64()))]
     columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
     return pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in _COLUMNS.split(", ")])
@@ -89,18 +152,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     """
 
     def run(batches):
-        part, number, start, held, names, rows = TaskContext.get().partitionId(), 0, 0, 0, [], []
+        part, number, start, held, rows = TaskContext.get().partitionId(), 0, 0, 0, []
+
+        def pack():
+            names, texts = (pa.concat_arrays([x[k] for x in rows]) for k in ("id", "text"))
+            ids, lengths = _words(tokenizer, end_id).encode(texts)
+            return _pack([part, number, start], names, ids, lengths), len(ids)
+
         for batch in batches:
-            at = 0
-            for texts in scan.text_lists(batch["text"]):
-                new = _words(tokenizer).encode(texts, end_id)
-                names.append(batch["id"].slice(at, len(texts)))
-                rows, at, held = rows + new, at + len(texts), held + sum(map(len, new))
-                if held >= ROW_IDS:
-                    yield _pack([part, number, start], names, rows)
-                    number, start, held, names, rows = number + 1, start + held, 0, [], []
+            offsets = scan.text_bytes(batch["text"])[1]
+            for i, j in scan.pieces(offsets):
+                rows.append(batch.slice(i, j - i))
+                held += offsets[j] - offsets[i]
+                if held >= ROW_BYTES:
+                    row, size = pack()
+                    yield row
+                    number, start, held, rows = number + 1, start + size, 0, []
         if rows:
-            yield _pack([part, number, start], names, rows)
+            yield pack()[0]
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(run, _COLUMNS).write.parquet(path)
@@ -122,9 +191,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                part, start, names, lengths, alphabet, blocks = (batch[x][row] for x in ("part", "start", "doc_ids", "lengths", "alphabet", "blocks"))
+                part, start, names, lengths, alphabet, counts, blocks = (batch[x][row] for x in ("part", "start", "doc_ids", "lengths", "alphabet", "counts", "blocks"))
                 letters, lengths = alphabet.values.to_numpy(), lengths.values.to_numpy()
-                ids = letters[range_coder.decode(blocks.as_py(), len(letters))].astype("<u4")
+                ids = letters[range_coder.decode(blocks.as_py(), len(letters), counts.values.to_numpy())].astype("<u4")
                 ends = np.cumsum(lengths, dtype=np.int64)
                 starts = pa.array(before[part.as_py()] + start.as_py() + ends - lengths)
                 edges = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64))
