@@ -29,7 +29,7 @@ from tripstack.llm import range_coder, scan
 
 #: Bytes of text from which on a row is full; its last documents may go beyond.
 ROW_BYTES = 20 << 20
-#: Distinct words beyond which a task keeps only the ids of those that it met last.
+#: Distinct words beyond which a task forgets the ids of those that it has met in one row only.
 KEPT_WORDS = 1_000_000
 #: New words that are encoded as one text.
 JOINED_WORDS = 80
@@ -73,6 +73,7 @@ class _Words:
         self.lengths = np.array([len(x or "") for x in names])
         # The null stands for the end of a text.
         self.known, self.ids = pa.array([None], pa.large_string()), pa.array([[end_id]], pa.list_(pa.uint32()))
+        self.rows = np.zeros(1, np.int32)  # how many rows each word was met in
 
     def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -111,11 +112,15 @@ class _Words:
         words = words.dictionary_encode()
         met, ends = words.dictionary, np.cumsum(counts)
         if len(self.known) > KEPT_WORDS:
-            kept = pc.is_in(self.known, value_set=pa.concat_arrays([self.known[:1], met]))
-            self.known, self.ids = self.known.filter(kept), self.ids.filter(kept)
+            kept = self.rows > 1
+            kept &= kept.sum() <= KEPT_WORDS // 2
+            kept[0] = True
+            self.known, self.ids, self.rows = self.known.filter(pa.array(kept)), self.ids.filter(pa.array(kept)), self.rows[kept] // 2
         places = pc.index_in(met, value_set=self.known)
         new, places = places.is_null(), places.fill_null(0).to_numpy().copy()
         places[new.to_numpy(zero_copy_only=False)] = self._add(met.filter(new))
+        self.rows = np.pad(self.rows, (0, len(self.known) - len(self.rows)))
+        self.rows[places] += 1
         rows = self.ids.take(pa.array(np.insert(places[words.indices.to_numpy()], ends, 0)))
         closed = rows.offsets.to_numpy()[ends + np.arange(1, len(ends) + 1)]
         return rows.values.to_numpy(), np.diff(closed, prepend=0)
