@@ -30,9 +30,11 @@ from tripstack.llm import range_coder, scan
 #: Bytes of text from which on a row is full; its last documents may go beyond.
 ROW_BYTES = 20 << 20
 #: Distinct words beyond which a task forgets the ids of those that it has met in one row only.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 #: New words that are encoded as one text.
 JOINED_WORDS = 80
+#: Texts that are handed to the tokenizer at once.
+BATCH_TEXTS = 100
 
 _WHITE = ~scan.word_bytes(scan.WHITE_SPACE)
 
@@ -76,9 +78,13 @@ class _Words:
         self.rows = np.zeros(1, np.int32)  # how many rows each word was met in
 
     def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ends = np.cumsum([len(x) for x in found], dtype=np.int32)
-        return np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32, ends[-1] if len(ends) else 0), ends
+        """The ids of some texts, and where each text's ids end."""
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for i in range(0, len(texts), BATCH_TEXTS):  # the library's results take far more memory than the ids
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[i : i + BATCH_TEXTS], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.cumsum(lengths, dtype=np.int32)
 
     def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that no token joins, and where each word's ids end.
