@@ -51,8 +51,8 @@ class _Mixer:
         self.owners = np.repeat(np.arange(len(counts), dtype=np.int32), self.sizes)
         self.total_bits = np.uint64(bits + 6)
         self.second, self.foreseen, self.others = _SECOND << bits, (_FIRST + _SECOND) << bits, 64 - _FIRST - _SECOND
-        # The id that followed a context last, and in three bits how far to trust it; order 1, then order 2.
-        self.records, self.table = np.arange(2 * lanes).reshape(2, lanes) * _RECORDS, np.zeros(2 * lanes * _RECORDS, np.int32)
+        # The id that followed a context last (-1: none), and in three bits how far to trust it; order 1, then order 2.
+        self.records, self.table = np.arange(2 * lanes).reshape(2, lanes) * _RECORDS, np.full(2 * lanes * _RECORDS, -8, np.int32)
         self.at = self.records.copy()
         self.last = np.zeros(lanes, np.int32)
 
@@ -66,8 +66,7 @@ class _Mixer:
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Begin and size of the part of the range in which each block's id is coded."""
         begin, size = self.begins.take(ids) * self.rest + self.both, self.sizes.take(ids) * self.rest
-        # A context without a record has no part.
-        first, second = (x.nonzero()[0] for x in (self.guess == ids) & (self.trust > 0))
+        first, second = (x.nonzero()[0] for x in self.guess == ids)
         begin[first], size[first] = self.above[first], self.both[first] - self.above[first]
         begin[second], size[second] = 0, self.above[second]
         return begin, size

@@ -45,8 +45,11 @@ def _solid(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     Other white space than that of ASCII lies in U+0080 to U+00BF and U+1000 to U+3FFF, and
     control characters may count as such.
     """
-    last, two, three = (data[np.maximum(ends - k, 0)] for k in (1, 2, 3))
-    return (last > 0x20) & ((last < 0x80) | (two != 0xC2) & ((three < 0xE1) | (three > 0xE3)))
+    last = data[ends - 1]
+    solid, longer = last > 0x20, np.flatnonzero(last > 0x7F)
+    two, three = (data[np.maximum(ends[longer] - k, 0)] for k in (2, 3))
+    solid[longer] = (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))
+    return solid
 
 
 def _split(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -56,7 +59,8 @@ def _split(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, offsets = scan.text_bytes(column)
     cuts = np.zeros(len(data) + 1, bool)
-    at = np.flatnonzero(_WHITE[data[1:]] & ~_WHITE[data[:-1]]) + 1
+    white = _WHITE[data]
+    at = np.flatnonzero(white[1:] > white[:-1]) + 1
     cuts[at[_solid(data, at)]] = True
     cuts[offsets] = True
     edges = np.flatnonzero(cuts)
